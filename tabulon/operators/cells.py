@@ -13,8 +13,6 @@ and merging batches in any order gives the same table as one run.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,89 +142,37 @@ def cell_revision_counts(obs: DataFrame) -> DataFrame:
 class CellTable:
     """A cell table kept up to date by merging batches of landed records.
 
-    Each merge writes a full new version of the state (the struct-max of the old
-    state and the batch) and then a small commit file naming the version and the
-    batch ids folded into it. A batch id that is already committed is skipped, so
-    replaying a batch after a stop neither loses nor double-counts records, and
-    because the merge is associative any batching gives the same table.
+    Each merge writes a new version of the state (the struct-max of the old state
+    and the batch) in a :class:`VersionedStore`. A batch id that is already
+    committed is skipped, so replaying a batch after a stop neither loses nor
+    double-counts records, and because the merge is associative any batching
+    gives the same table as one run over everything.
 
     State rows keep the load order fields so that later merges can compare them.
     """
 
+    PART = "cells"
+
     def __init__(self, spark: SparkSession, path: str):
+        from tabulon.sources.store import VersionedStore
+
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    # -- commit log ------------------------------------------------------------
-    def _fs(self):
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), jvm
-
-    def _commits(self) -> list[dict]:
-        fs, jvm = self._fs()
-        log = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits")
-        if not fs.exists(log):
-            return []
-        out = []
-        for st in fs.listStatus(log):
-            name = st.getPath().getName()
-            if name.endswith(".json"):
-                stream = fs.open(st.getPath())
-                try:
-                    data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                finally:
-                    stream.close()
-                out.append(json.loads(data))
-        return sorted(out, key=lambda c: c["version"])
-
-    def _write_commit(self, commit: dict) -> None:
-        fs, jvm = self._fs()
-        final = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits/{commit['version']:08d}.json")
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits/.{commit['version']:08d}.json.tmp")
-        stream = fs.create(tmp, True)
-        try:
-            stream.write(bytearray(json.dumps(commit).encode("utf-8")))
-        finally:
-            stream.close()
-        if not fs.rename(tmp, final):
-            raise RuntimeError(f"could not commit version {commit['version']}")
-
-    def committed_batches(self) -> set[str]:
-        done: set[str] = set()
-        for c in self._commits():
-            done.update(c["batches"])
-        return done
-
-    # -- state -----------------------------------------------------------------
-    def latest_version(self) -> int:
-        commits = self._commits()
-        return commits[-1]["version"] if commits else 0
-
-    def _state(self, version: int) -> DataFrame | None:
-        if version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v{version:08d}")
+        self.store = VersionedStore(spark, path)
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Upsert one batch of observation rows; returns False if already merged."""
-        if batch_id in self.committed_batches():
+        if batch_id in self.store.committed_batches():
             return False
-        version = self.latest_version()
         incoming = _latest_per_cell(keyed(batch))
-        old = self._state(version)
+        old = self.store.read(self.PART)
         merged = incoming if old is None else _latest_per_cell(old.unionByName(incoming, allowMissingColumns=True))
-        target = f"{self.path}/v{version + 1:08d}"
-        merged.write.mode("overwrite").parquet(target)
-        self._write_commit({"version": version + 1, "batches": [batch_id]})
-        return True
+        return self.store.commit({self.PART: merged}, batch_id)
 
     def state(self) -> DataFrame:
         """Raw merged state (load order fields included)."""
-        df = self._state(self.latest_version())
+        df = self.store.read(self.PART)
         if df is None:
-            raise RuntimeError(f"cell table at {self.path} has no committed version")
+            raise RuntimeError(f"cell table at {self.store.path} has no committed version")
         return df
 
     def current(self) -> DataFrame:
