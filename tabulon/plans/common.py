@@ -10,14 +10,30 @@ from tabulon.operators.reshape import area_cells, first_by, nulls_last_key
 from tabulon.sources import tables
 
 REPORT_YEARS = (2020, 2021, 2022, 2023, 2024)
+# Bumped whenever the layout or the rules of the built cell table change, so an
+# older build is never read by newer code.
+CELLS_FORMAT = "cells-v1"
 NATIONAL = "00"
 # Subtotal sets of areas used by the yearly area reports.
 AREA_SETS = ("metro", "cities", "provinces")
 
 
 def cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current cells of the landed observations."""
-    return current_cells(tables.observations(spark, data_dir))
+    """Current cells of the landed observations, built once per version of the input.
+
+    Nearly every report starts from the current cells, and building them is the
+    expensive step (a shuffle of every landed record). The cell table is written
+    once under the shared folder named by spark.checkpoint.dir, keyed by a digest
+    of the observation files, and later plans read it; that also cuts their
+    lineage, so a lost executor never recomputes the merge. A new or changed
+    input file gives a new digest and a fresh build. Without a shared folder the
+    cells are computed in place.
+    """
+    from tabulon.sources.store import materialize
+
+    build = lambda: current_cells(tables.observations(spark, data_dir))
+    path = tables.table_path(data_dir, "observations")
+    return materialize(spark, CELLS_FORMAT, lambda: tables.fingerprint(spark, path), build)
 
 
 def yearly(c: DataFrame) -> DataFrame:

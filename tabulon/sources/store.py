@@ -89,3 +89,26 @@ class VersionedStore:
             df.write.mode("overwrite").parquet(self.part_path(version, name))
         self._write_commit({"version": version, "batches": [batch_id], "parts": sorted(parts)})
         return True
+
+
+def materialize(spark: SparkSession, name: str, digest, build) -> DataFrame:
+    """Read a dataset written earlier for the same input digest, or build and write it.
+
+    ``digest`` is a callable giving the input's digest; ``build`` one giving the
+    DataFrame. The dataset lives at ``<spark.checkpoint.dir>/tabulon/<name>/<digest>``
+    and counts only once Spark's commit marker is there, so a build that stopped
+    midway is redone. Without a shared folder the DataFrame is returned unbuilt.
+    """
+    from tabulon.session import shared_root
+
+    try:
+        root = shared_root(spark)
+    except RuntimeError:
+        return build()
+    path = f"{root}/tabulon/{name}/{digest()}"
+    jvm = spark._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(marker):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -15,13 +15,31 @@ TABLES = (
 )
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table; Catalyst prunes columns and pushes filters to the scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A large table stored as one file with few row groups would otherwise run all
+    per-row work (cleaning, parsing, map-side aggregation) in one or two tasks.
+    Tables stored as many files already have enough splits and are left as they
+    are, so on a cluster this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "observations")
+    return spread(read_table(spark, data_dir, "observations"))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +47,25 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "payloads")
+    return spread(read_table(spark, data_dir, "payloads"))
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of the files under ``path``: names, sizes and modification times.
+
+    Any landed change to the table changes the digest.
+    """
+    import hashlib
+
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    it = fs.listFiles(p, True)
+    entries = []
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:24]
 
 
 def stat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
