@@ -24,22 +24,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a scan that yields fewer splits than the session has cores.
 
     A large table stored as one file with few row groups would otherwise run all
     per-row work (cleaning, parsing, map-side aggregation) in one or two tasks.
-    Tables stored as many files already have enough splits and are left as they
-    are, so on a cluster this adds no shuffle.
+    The rows are hash-partitioned on ``keys``, a near-unique record identity: the
+    split is even, copies of a record meet in one task (so the map-side
+    aggregation collapses them), and unlike round-robin it needs no sort of the
+    rows to stay deterministic when a task is retried. Tables stored as many
+    files already have enough splits and are left as they are, so on a cluster
+    this adds no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "observations"))
+    return spread(read_table(spark, data_dir, "observations"), ["request_seq", "rec_pos"])
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "payloads"))
+    return spread(read_table(spark, data_dir, "payloads"), ["request_seq", "attempt"])
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
