@@ -1,60 +1,51 @@
 """Versioned datasets with an idempotent commit log, on shared storage.
 
 A store keeps numbered versions of one or more named Parquet datasets
-(``v00000003/<part>``) and a commit log (``_commits/00000003.json``) naming the
-batch ids folded into each version. A version becomes visible only when its
-commit file is renamed into place, so a job that stops midway leaves the last
-committed version intact, and replaying a committed batch id is a no-op. Readers
-always see one consistent version of every part.
+(``v00000003/<part>``) and a commit log with one small JSON dataset per version
+(``_commits/00000003``) naming the batch ids folded into it. Spark's file
+committer publishes a dataset's files only when its write job commits, and a
+version counts only once its commit entry is there, so a job that stops midway
+leaves the last committed version intact, and replaying a committed batch id is
+a no-op. Readers always see one consistent version of every part.
+
+Everything goes through the DataFrame reader and writer, so the store works on
+any file system Spark can write to.
 """
 
 from __future__ import annotations
 
-import json
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+COMMIT_SCHEMA = "version INT, batches ARRAY<STRING>, parts ARRAY<STRING>"
+DONE_SCHEMA = "path STRING"
+
+
+def exists(spark: SparkSession, path: str, schema: str) -> bool:
+    """Whether a dataset was written at ``path``; resolving a missing path fails eagerly."""
+    try:
+        spark.read.schema(schema).json(path)
+    except AnalysisException:
+        return False
+    return True
+
 
 class VersionedStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), jvm
-
     def _commits(self) -> list[dict]:
-        fs, jvm = self._fs()
-        log = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits")
-        if not fs.exists(log):
+        log = f"{self.path}/_commits/*"
+        if not exists(self.spark, log, COMMIT_SCHEMA):
             return []
-        out = []
-        for st in fs.listStatus(log):
-            name = st.getPath().getName()
-            if name.endswith(".json") and not name.startswith("."):
-                stream = fs.open(st.getPath())
-                try:
-                    data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                finally:
-                    stream.close()
-                out.append(json.loads(data))
-        return sorted(out, key=lambda c: c["version"])
-
-    def _write_commit(self, commit: dict) -> None:
-        fs, jvm = self._fs()
-        Path = jvm.org.apache.hadoop.fs.Path
-        final = Path(f"{self.path}/_commits/{commit['version']:08d}.json")
-        tmp = Path(f"{self.path}/_commits/.{commit['version']:08d}.json.tmp")
-        stream = fs.create(tmp, True)
-        try:
-            stream.write(bytearray(json.dumps(commit).encode("utf-8")))
-        finally:
-            stream.close()
-        if not fs.rename(tmp, final):
-            raise RuntimeError(f"could not commit version {commit['version']} of {self.path}")
+        rows = self.spark.read.schema(COMMIT_SCHEMA).json(log).collect()
+        return sorted((r.asDict(recursive=True) for r in rows), key=lambda c: c["version"])
+
+    def _write_commit(self, version: int, batch_id: str, parts: list[str]) -> None:
+        entry = self.spark.createDataFrame([(version, [batch_id], sorted(parts))], COMMIT_SCHEMA)
+        # "errorifexists": two writers racing for one version cannot both commit it.
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:08d}")
 
     def committed_batches(self) -> set[str]:
         done: set[str] = set()
@@ -79,15 +70,15 @@ class VersionedStore:
         """Write every part as the next version and commit it under ``batch_id``.
 
         Returns False, writing nothing, when the batch id is already committed.
-        The new version's data is written before the commit file, so a stop at any
-        point leaves either the old or the new version visible, never a mix.
+        The new version's data is written before its commit entry, so a stop at
+        any point leaves either the old or the new version visible, never a mix.
         """
         if batch_id in self.committed_batches():
             return False
         version = self.latest_version() + 1
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(self.part_path(version, name))
-        self._write_commit({"version": version, "batches": [batch_id], "parts": sorted(parts)})
+        self._write_commit(version, batch_id, list(parts))
         return True
 
 
@@ -96,8 +87,9 @@ def materialize(spark: SparkSession, name: str, digest, build) -> DataFrame:
 
     ``digest`` is a callable giving the input's digest; ``build`` one giving the
     DataFrame. The dataset lives at ``<spark.checkpoint.dir>/tabulon/<name>/<digest>``
-    and counts only once Spark's commit marker is there, so a build that stopped
-    midway is redone. Without a shared folder the DataFrame is returned unbuilt.
+    and counts only once a ``.done`` entry is written beside it after the build
+    committed, so a build that stopped midway is redone. Without a shared folder
+    the DataFrame is returned unbuilt.
     """
     from tabulon.session import shared_root
 
@@ -106,9 +98,8 @@ def materialize(spark: SparkSession, name: str, digest, build) -> DataFrame:
     except RuntimeError:
         return build()
     path = f"{root}/tabulon/{name}/{digest()}"
-    jvm = spark._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = marker.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(marker):
+    done = f"{path}.done"
+    if not exists(spark, done, DONE_SCHEMA):
         build().write.mode("overwrite").parquet(path)
+        spark.createDataFrame([(path,)], DONE_SCHEMA).coalesce(1).write.mode("overwrite").json(done)
     return spark.read.parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "observations",
@@ -57,19 +58,25 @@ def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short digest of the files under ``path``: names, sizes and modification times.
 
-    Any landed change to the table changes the digest.
+    Any landed change to the table changes the digest. The listing is read as a
+    binary-file dataset without its content column, so no file is opened, and is
+    folded into order-independent XORs of two hashes per file; the listing never
+    passes through the driver.
     """
-    import hashlib
-
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    it = fs.listFiles(p, True)
-    entries = []
-    while it.hasNext():
-        st = it.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:24]
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "length", "modificationTime")
+    )
+    entry = F.concat_ws("|", "path", F.col("length").cast("string"), F.unix_micros("modificationTime").cast("string"))
+    r = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+        F.coalesce(F.bit_xor(F.xxhash64(entry)), F.lit(0)).alias("x"),
+        F.coalesce(F.bit_xor(F.hash(entry)), F.lit(0)).alias("y"),
+    ).first()
+    return f"{r['n']:x}-{r['bytes']:x}-{r['x'] & (2**64 - 1):016x}-{r['y'] & (2**32 - 1):08x}"
 
 
 def stat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
