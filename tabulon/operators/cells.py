@@ -81,6 +81,12 @@ def current_cell_values(obs: DataFrame) -> DataFrame:
     return current_cells(obs).select(*CURRENT_COLUMNS)
 
 
+def merge_cell_rows(rows: DataFrame) -> DataFrame:
+    """The published cell table from rows that are already keyed, such as the
+    latest rows per cell of several batches; the latest load order wins."""
+    return _finish_cells(_latest_per_cell(rows)).select(*CURRENT_COLUMNS)
+
+
 def cells_as_of(obs: DataFrame, cutoff) -> DataFrame:
     """Current cells using only rows loaded strictly before ``cutoff``."""
     return current_cells(obs.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp")))
