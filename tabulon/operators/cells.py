@@ -76,6 +76,28 @@ def current_cells(obs: DataFrame) -> DataFrame:
     return _finish_cells(_latest_per_cell(keyed(obs)))
 
 
+def current_cells_with_history(obs: DataFrame) -> DataFrame:
+    """``current_cells`` plus two facts about each cell's past, from the same
+    aggregation: ``first_loaded`` (its earliest load time) and ``revised``
+    (whether its rows carry two or more distinct DT texts, NULL counting as one).
+
+    Distinct texts are judged from min, max and NULL counts, which is exact and
+    needs no set, so the whole row stays one map-side-combined aggregation.
+    """
+    k = keyed(obs)
+    cols = [c for c in LOAD_ORDER + CARRIED if c in k.columns]
+    n_all = F.count(F.lit(1))
+    n_dt = F.count("DT")
+    revised = (F.min("DT") != F.max("DT")) | ((n_dt > 0) & (n_dt < n_all))
+    agg = k.groupBy(*CELL_KEY).agg(
+        F.max(F.struct(*[F.col(c) for c in cols])).alias("w"),
+        F.min("loaded_at").alias("first_loaded"),
+        F.coalesce(revised, F.lit(False)).alias("revised"),
+    )
+    latest = agg.select(*CELL_KEY, *[F.col("w")[c].alias(c) for c in cols], "first_loaded", "revised")
+    return _finish_cells(latest)
+
+
 def current_cell_values(obs: DataFrame) -> DataFrame:
     """The published cell table: one row per cell, the latest revision winning."""
     return current_cells(obs).select(*CURRENT_COLUMNS)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.operators.cells import current_cells
+from tabulon.operators.cells import current_cells_with_history
 from tabulon.operators.reshape import area_cells, first_by, nulls_last_key
 from tabulon.sources import tables
 
 REPORT_YEARS = (2020, 2021, 2022, 2023, 2024)
 # Bumped whenever the layout or the rules of the built cell table change, so an
 # older build is never read by newer code.
-CELLS_FORMAT = "cells-v1"
+CELLS_FORMAT = "cells-v2"
 NATIONAL = "00"
 # Subtotal sets of areas used by the yearly area reports.
 AREA_SETS = ("metro", "cities", "provinces")
@@ -21,6 +21,10 @@ AREA_SETS = ("metro", "cities", "provinces")
 def cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cells of the landed observations, built once per version of the input.
 
+    Besides the current row, each cell carries ``first_loaded`` and ``revised``
+    (see ``current_cells_with_history``), which the freshness and late-arrival
+    reports read.
+
     Nearly every report starts from the current cells, and building them is the
     expensive step (a shuffle of every landed record). The cell table is written
     once under the shared folder named by spark.checkpoint.dir, keyed by a digest
@@ -31,7 +35,7 @@ def cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tabulon.sources.store import materialize
 
-    build = lambda: current_cells(tables.observations(spark, data_dir))
+    build = lambda: current_cells_with_history(tables.observations(spark, data_dir))
     path = tables.table_path(data_dir, "observations")
     return materialize(spark, CELLS_FORMAT, lambda: tables.fingerprint(spark, path), build)
 

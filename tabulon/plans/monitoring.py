@@ -54,7 +54,7 @@ def validate_observations(spark: SparkSession, data_dir: str, quarantine_path: s
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: latest period, last load, cell count and revised cells."""
-    summary = quality.cell_summary(tables.observations(spark, data_dir))
+    summary = cells(spark, data_dir)
     per_table = summary.groupBy("TBL_ID").agg(
         F.max(
             F.struct(period_sort_key("PRD_DE", "PRD_SE").alias("k"), canonical_period("PRD_DE", "PRD_SE").alias("p"))
@@ -84,7 +84,7 @@ def changed_tables_since(spark: SparkSession, data_dir: str, cutoff: str = DEFAU
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells first landed after a later period of the same series had landed."""
-    return quality.late_cells(quality.cell_summary(tables.observations(spark, data_dir)))
+    return quality.late_cells(cells(spark, data_dir))
 
 
 def area_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
