@@ -29,13 +29,15 @@ def land_and_merge(spark: SparkSession, data_dir: str, work_dir: str) -> CellTab
     """Land cube payloads (with quarantine) and merge them and the landed
     observations into the cell table under ``work_dir``.
 
-    Each source is one named batch, so a repeated call only redoes missing steps.
+    Both sources go in as one named batch: one aggregation over their union,
+    rather than a second pass that re-reads and re-merges the whole table. A
+    repeated call finds the batch committed and redoes nothing.
     """
     records, quarantine = payload_ops.land_cube_records(tables.payloads(spark, data_dir), tables.requests(spark, data_dir))
     quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     table = CellTable(spark, f"{work_dir}/cells")
-    table.merge(tables.observations(spark, data_dir), f"observations@{data_dir}")
-    table.merge(records, f"payloads@{data_dir}")
+    landed = tables.observations(spark, data_dir).unionByName(records, allowMissingColumns=True)
+    table.merge(landed, f"observations+payloads@{data_dir}")
     return table
 
 

@@ -17,8 +17,12 @@ DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 
 
 def current_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current value of every cell: the latest revision of each cell wins."""
-    return cell_ops.current_cell_values(tables.observations(spark, data_dir))
+    """Current value of every cell: the latest revision of each cell wins.
+
+    This is the shared cell table, built once per version of the observation
+    files (see ``cells``) and read by the reports.
+    """
+    return cells(spark, data_dir).select(*cell_ops.CURRENT_COLUMNS)
 
 
 def dedupe_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
