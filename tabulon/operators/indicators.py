@@ -43,6 +43,17 @@ def percent_change(start, end, digits: int = 1) -> Column:
     return round_half_even(pct_change(start, end), digits)
 
 
+def relative_change(start, end, digits: int = 1) -> Column:
+    """(end - start) / start * 100, rounded; NULL when start is 0 or NULL.
+
+    The same quantity as ``percent_change`` computed in another order, which can
+    round differently on a tie; reports that state this form use it.
+    """
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return round_half_even(safe_ratio(e - s, s) * 100.0, digits)
+
+
 def share_pct(value, total, digits: int = 1) -> Column:
     """100 * value / total, rounded; NULL on a missing or zero total."""
     v = F.col(value) if isinstance(value, str) else value

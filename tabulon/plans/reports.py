@@ -524,8 +524,8 @@ def fertility_latest_compare_summary(
     base = F.max(F.when(F.col("C1") == NATIONAL, F.col(f"c{end}"))).over(Window.partitionBy("TBL_ID"))
     return g.select(
         "TBL_ID", "C1", f"c{start}", f"c{end}", ind.share_pct(f"c{end}", base).alias("share"),
-        ind.percent_change(f"c{start}", f"c{end}").alias("c_pct"),
-        f"r{start}", f"r{end}", ind.percent_change(f"r{start}", f"r{end}").alias("r_pct"),
+        ind.relative_change(f"c{start}", f"c{end}").alias("c_pct"),
+        f"r{start}", f"r{end}", ind.relative_change(f"r{start}", f"r{end}").alias("r_pct"),
     )
 
 

@@ -76,3 +76,12 @@ def test_age_bands(spark):
     assert bands == ["계", "계", "9세 이하", "9세 이하", "80-89세", "100세 이상", None, "20-29세", "90-99세"]
     orders = one_col(spark, [b for b in bands if b], "string", age_band_order)
     assert orders == [0, 0, 1, 1, 9, 11, 3, 10]
+
+
+def test_relative_and_percent_change_round_their_own_forms(spark):
+    from tabulon.operators import indicators as ind
+
+    df = spark.createDataFrame([(2000.0, 2249.0), (0.0, 5.0), (None, 5.0), (-4.0, 2.0)], "s double, e double")
+    rows = df.select(ind.relative_change("s", "e").alias("r"), ind.percent_change("s", "e").alias("p")).collect()
+    # (2249 - 2000) / 2000 * 100 is just below 12.45; 2249 / 2000 - 1 lands just above it.
+    assert [(r["r"], r["p"]) for r in rows] == [(12.4, 12.5), (None, None), (None, None), (-150.0, -150.0)]
