@@ -394,9 +394,11 @@ def _resolved_q4(c: DataFrame, years: Sequence[int]) -> DataFrame:
 def _at_resolved(c: DataFrame, resolved: DataFrame) -> DataFrame:
     """Cells tagged with the requested year whose resolved quarter they hold."""
     q = periods.with_quarter(c)
-    r = resolved.select("TBL_ID", F.col("req_year").alias("_ry"), F.col("res_quarter").alias("_rq"))
-    cond = (q["TBL_ID"] == r["TBL_ID"]) & (q["year"] == r["_ry"]) & (q["quarter"] == r["_rq"])
-    return q.join(r, cond, "left").drop(r["TBL_ID"])
+    # Every right-side column gets its own name: both sides derive from the same
+    # cells, so a shared TBL_ID would be ambiguous in the join.
+    r = resolved.select(F.col("TBL_ID").alias("_rt"), F.col("req_year").alias("_ry"), F.col("res_quarter").alias("_rq"))
+    cond = (F.col("TBL_ID") == F.col("_rt")) & (F.col("year") == F.col("_ry")) & (F.col("quarter") == F.col("_rq"))
+    return q.join(r, cond, "left").drop("_rt")
 
 
 def category_timeseries_summary(
