@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tabulon.functions import round_half_even
 from tabulon.operators.reshape import first_by
 
-# Largest spine that is expanded as a literal list; spines are report row lists
-# (areas, categories), far below this.
-MAX_SPINE_ROWS = 100_000
+# Largest spine that is expanded as a literal list. Spines are report row lists
+# (areas, categories), a few hundred members; the grid literal holds members x
+# periods entries, so the bound keeps the plan small.
+MAX_SPINE_ROWS = 10_000
 
 
 def align_metrics(
