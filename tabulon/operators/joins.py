@@ -21,6 +21,23 @@ from tabulon.operators.reshape import first_by
 MAX_SPINE_ROWS = 10_000
 
 
+# Most keys a derived key list may hold to be broadcast to every executor.
+MAX_BROADCAST_KEYS = 200_000
+
+
+def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """``keys`` marked for broadcast when it holds at most ``max_rows`` rows, else as is.
+
+    Used for key lists derived from large tables (the tables having some
+    property), whose size no estimate bounds before they are computed. Counting
+    them is one small job over a column-pruned scan; a broadcast then keeps the
+    large side of the join from being shuffled. Beyond the bound the join stays
+    a shuffle join that AQE can still re-plan.
+    """
+    n = keys.limit(max_rows + 1).count()
+    return F.broadcast(keys) if n <= max_rows else keys
+
+
 def align_metrics(
     cells: DataFrame,
     keys: Sequence[str],
