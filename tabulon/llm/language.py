@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.types import StructType
 
 from tabulon.llm.common import ngram_counts, unit_features
 
@@ -93,8 +94,8 @@ def train(docs: DataFrame, per_language: int = 500, steps: int = 300) -> Languag
     return LanguageModel(languages, codes, weights)
 
 
-def predict(docs: DataFrame, model: LanguageModel, margin: float = 0.05) -> DataFrame:
-    """The language of every whole text: doc_id, lang_pred, score, ambiguous.
+def predict(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), margin: float = 0.05) -> DataFrame:
+    """The language of every whole text: the columns ``keep``, lang_pred, score, ambiguous.
 
     The codeword with the least total loss wins. ``score`` is its share of
     exp(-loss) over all languages; ``ambiguous`` says that the runner-up's loss is
@@ -102,11 +103,11 @@ def predict(docs: DataFrame, model: LanguageModel, margin: float = 0.05) -> Data
     if the model knows no language give ``und``, score 0 and not ambiguous. Rows with a
     null or repeated doc_id are predicted like any other, each by its own text.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kept = docs.select(*keep)
 
     def decide(batches):
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.columns[-1].to_pylist()
             known = [i for i, t in enumerate(texts) if t and model.languages and LETTER.search(t)]
             names, scores, close = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
             for start in range(0, len(known), 512):
@@ -119,13 +120,12 @@ def predict(docs: DataFrame, model: LanguageModel, margin: float = 0.05) -> Data
                 for i, best in zip(part, losses.argmin(axis=1)):
                     names[i] = model.languages[best]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names), pa.array(scores), pa.array(close)],
-                ["doc_id", "lang_pred", "score", "ambiguous"],
+                [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores), pa.array(close)],
+                [*keep, "lang_pred", "score", "ambiguous"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        decide, f"doc_id {kind}, lang_pred string, score double, ambiguous boolean"
-    )
+    schema = StructType([*kept.schema, *StructType.fromDDL("lang_pred string, score double, ambiguous boolean")])
+    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(decide, schema)
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:

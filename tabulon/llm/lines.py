@@ -8,6 +8,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabulon.llm.common import checkpointed
 
@@ -97,13 +98,15 @@ def _probe(min_docs: int):
     return look_up
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = 20, min_docs: int = 3, keep: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
     """Each document without the long lines that many documents repeat.
 
     A line's key is the line without blanks at both ends, A-Z lower-cased. A key of at
     least ``min_chars`` code points found in at least ``min_docs`` documents loses its
-    lines everywhere but in the largest doc_id that holds it. Returns doc_id, text (the
-    lines that stay, joined by \\n), n_lines (before) and n_dropped for each row.
+    lines everywhere but in the largest doc_id that holds it. Returns the columns ``keep``,
+    text (the lines that stay, joined by \\n), n_lines (before) and n_dropped for each row.
 
     A null or empty text is one empty line, which stays. Rows that share a doc_id count
     as one document. A row with a null doc_id neither counts nor loses lines. Keys are
@@ -123,9 +126,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     probes = (
         lines.select("*", shard)
         .join(groups, "shard")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", "line"), "groups"))
+        .select("shard", F.pmod(F.xxhash64("doc_id", "line"), "groups").alias("part"), "doc_id", "line")
     )
     arrays = counted.select("*", shard).join(groups, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    # Both sides come from the same lines; fresh names keep their columns apart.
+    arrays = arrays.select(*[F.col(c).alias(c) for c in ("shard", "part", "line", "documents", "last_doc")])
     dropped = (
         probes.groupBy("shard", "part")
         .cogroup(arrays.groupBy("shard", "part"))
@@ -146,13 +151,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
                 totals.append(len(rows))
                 losses.append(len(rows) - len(kept))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(losses, pa.int64())],
-                ["doc_id", "text", "n_lines", "n_dropped"],
+                [*(batch.column(c) for c in keep), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(losses, pa.int64())],
+                [*keep, "text", "n_lines", "n_dropped"],
             )
 
-    return (
-        docs.select("doc_id", "text")
-        .join(dropped, "doc_id", "left")
-        .select("doc_id", "text", "dropped")
-        .mapInArrow(rebuild, f"doc_id {kind}, text string, n_lines long, n_dropped long")
-    )
+    schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL("text string, n_lines long, n_dropped long")])
+    columns = dict.fromkeys(["doc_id", *keep, "text"])
+    return docs.select(*columns).join(dropped, "doc_id", "left").mapInArrow(rebuild, schema)
