@@ -51,7 +51,8 @@ def non_negative_risk_fit(positive: np.ndarray, unlabelled: np.ndarray, prior: f
     weights = np.zeros(positive.shape[1])
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        of_positive, of_unlabelled = positive @ weights, unlabelled @ weights
+        narrow = weights.astype(positive.dtype)
+        of_positive, of_unlabelled = positive @ narrow, unlabelled @ narrow
         # Slopes of the logistic losses for label +1 and label -1.
         up = -positive.T @ (1 / (1 + np.exp(of_positive))) / len(positive)
         down_positive = positive.T @ (1 / (1 + np.exp(-of_positive))) / len(positive)
@@ -70,7 +71,7 @@ def _vectors(batches):
         yield pa.RecordBatch.from_arrays([batch.column("positive"), pa.array(vectors, pa.binary())], ["positive", "features"])
 
 
-def train(docs: DataFrame, labels: DataFrame, positives: int = 4000, unlabelled: int = 8000) -> np.ndarray | None:
+def train(docs: DataFrame, labels: DataFrame, positives: int = 2000, unlabelled: int = 4000) -> np.ndarray | None:
     """Fit the quality model; None if there is no trusted positive or no document.
 
     ``labels(doc_id, quality)`` names the trusted positives (quality 1); its share of
