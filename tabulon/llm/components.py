@@ -9,7 +9,7 @@ from tabulon.llm.common import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``edges(a, b)`` that has an edge to another node.
+    """(node, component) for every node of ``edges``, pairs of nodes, that has an edge to another node.
 
     ``component`` is the smallest node reachable. Rows that repeat an edge, loops and
     edges with a null end change nothing; an empty edge table gives an empty result.
@@ -19,6 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     replace edges one for one, so the table never grows and a hub's neighbours are only
     ever aggregated, not gathered. Every round is checkpointed.
     """
+    edges = edges.toDF("a", "b")
     links = checkpointed(
         edges.where("a <> b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
     )

@@ -75,14 +75,15 @@ def _sketches(batches):
                 pa.array(map(set_digest, sets), pa.binary()),
                 pa.array(keys, pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_shingles", "node", "keys"],
+            ["doc_id", "n_shingles", "digest", "keys"],
         )
 
 
-def _with_digest(batches):
+def _texts_of_classes(batches):
+    """Leaves out the texts that share a class's doc_id but not its set."""
     for batch in batches:
-        nodes = [set_digest(shingle_set(text.as_py())) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), batch.column("text")], ["node", "text"])
+        same = [set_digest(shingle_set(t.as_py())) == d.as_py() for t, d in zip(batch.column("text"), batch.column("digest"))]
+        yield batch.select(["node", "text"]).filter(pa.array(same, pa.bool_()))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -103,9 +104,9 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             common = np.intersect1d(own, other, assume_unique=True).size
             if node != hub and 100 * common >= percent * (len(own) + len(other) - common):
                 linked.append(node)
-        return pa.table({"a": pa.array(linked, pa.binary()), "b": pa.array([hub] * len(linked), pa.binary())})
+        return pa.table({"a": pa.array(linked, pa.int64()), "b": pa.array([hub] * len(linked), pa.int64())})
 
-    return members.union(hubs).join(texts, "node").groupBy("b", "part").applyInArrow(compare, "a binary, b binary")
+    return members.union(hubs).join(texts, "node").groupBy("b", "part").applyInArrow(compare, "a long, b long")
 
 
 def _star_candidates(classes: DataFrame, percent: int) -> DataFrame:
@@ -149,15 +150,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    sketches = checkpointed(docs.mapInArrow(_sketches, f"doc_id {kind}, n_shingles long, node binary, keys array<long>"))
+    sketches = checkpointed(docs.mapInArrow(_sketches, f"doc_id {kind}, n_shingles long, digest binary, keys array<long>"))
     classes = checkpointed(
-        sketches.where("node is not null and doc_id is not null")
-        .groupBy("node")
+        sketches.where("digest is not null and doc_id is not null")
+        .groupBy("digest")
         .agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     candidates = checkpointed(_star_candidates(classes, percent))
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node").select(F.col("first_doc").alias("doc_id"))
-    texts = checkpointed(docs.join(wanted, "doc_id", "left_semi").distinct().mapInArrow(_with_digest, "node binary, text string"))
+    wanted = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node")
+    texts = docs.join(wanted.select("node", "digest", F.col("first_doc").alias("doc_id")), "doc_id").select("node", "digest", "text")
+    texts = checkpointed(texts.distinct().mapInArrow(_texts_of_classes, "node long, text string"))
 
     best = candidates.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
     links = checkpointed(_confirm(best, texts, percent))
@@ -170,13 +173,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
         .select("a", "b")
     )
-    groups = connected_components(links.union(_confirm(apart, texts, percent)))
+    groups = connected_components(groups.union(_confirm(apart, texts, percent)))
 
-    member = classes.join(groups, "node", "left").select("node", "first_doc", F.coalesce("component", "node").alias("component"))
+    member = classes.join(groups, "node", "left").select("digest", "first_doc", F.coalesce("component", "node").alias("component"))
     smallest = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    found = member.join(smallest, "component").select("node", "component_id")
+    found = member.join(smallest, "component").select("digest", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return sketches.join(found, "node", "left").select(
+    return sketches.join(found, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
     )
 
