@@ -19,6 +19,8 @@ BITS = 12
 BUCKETS = 1024
 END_OF_DOCUMENT = 2
 PIECE_ROWS = 2000
+TIE_BITS = 14
+SAMPLED = 50
 
 
 @lru_cache(1)
@@ -60,15 +62,33 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 
 def _curve_keys(batches):
-    """Adds each document's Hilbert key: hashed trigrams of the whole text, projected."""
+    """Puts each document's place on the curve before its columns.
+
+    The place is the Hilbert key of the whole text's hashed trigrams, projected, and below
+    it some bits of a hash of the id, which spread a large group of copies.
+    """
     for batch in batches:
         vectors = np.zeros((batch.num_rows, BUCKETS), dtype=np.float32)
         for i, text in enumerate(batch.column("text")):
             vectors[i] = unit_features(ngram_counts((text.as_py() or "").lower().encode("utf-8", "replace"), (3,), BUCKETS))
-        # The few shared trigrams of a language dominate; a square root spreads the projections about its mean.
+        # The few shared trigrams of a language dominate; tanh keeps the projections within the cube.
         near = np.tanh(vectors @ projection())
         cells = ((near + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
-        yield batch.append_column("curve_key", pa.array(hilbert_keys(cells)))
+        places = hilbert_keys(cells) << TIE_BITS | batch.column("tie").to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(places), *batch.columns[:-1]], ["place", "doc_id", "text"])
+
+
+def _stretch_ends(docs: DataFrame, schema: str, stretches: int) -> np.ndarray:
+    """Places that cut the curve into stretches of about as many documents each.
+
+    They are estimated on a random sample, and only decide which task packs a document.
+    """
+    if stretches == 1:
+        return np.array([], dtype=np.int64)
+    share = min(1.0, SAMPLED * stretches / max(docs.count(), 1))
+    steps = [i / stretches for i in range(1, stretches)]
+    sampled = docs.sample(share, seed=3).mapInArrow(_curve_keys, schema)
+    return np.array(sampled.agg(F.percentile_approx("place", steps, 10_000)).first()[0] or [], dtype=np.int64)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, size: int = 4096) -> DataFrame:
@@ -80,16 +100,28 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 4096) -> DataFrame:
     or empty text has that id alone. Rows with a null or repeated doc_id are packed as
     documents of their own. No rows give no pieces.
 
-    Documents are range-partitioned and sorted by their Hilbert key, with the id to part
-    equal keys, so a large group of copies is spread over tasks. Each task streams over
-    its stretch of the curve, tokenizes, and cuts the stream into full sequences. The
+    Documents are dealt out to stretches of the Hilbert curve and sorted along it. Each task streams over
+    its stretch, tokenizes, and cuts the stream into full sequences. The
     rest at the end of a stretch goes in sequences of falling powers of two, which need
     no padding either. Texts are shuffled once and tokenized once, after the shuffle.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     vocabulary = Path(tokenizer_path).read_text(encoding="utf-8")
-    keyed = docs.select("doc_id", "text").mapInArrow(_curve_keys, f"doc_id {kind}, text string, curve_key long")
-    along = keyed.repartitionByRange("curve_key", "doc_id").sortWithinPartitions("curve_key", "doc_id", F.xxhash64("text"))
+    schema = f"place long, doc_id {kind}, text string"
+    tied = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS)).alias("tie"))
+    stretches = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = _stretch_ends(tied, schema, stretches)
+
+    def dealt(batches):
+        for batch in _curve_keys(batches):
+            stretch = np.searchsorted(ends, batch.column("place").to_numpy(), side="right")
+            yield batch.append_column("stretch", pa.array(stretch.astype(np.int32)))
+
+    along = (
+        tied.mapInArrow(dealt, schema + ", stretch int")
+        .repartitionById(stretches, "stretch")
+        .sortWithinPartitions("place", "doc_id", F.xxhash64("text"))
+    )
 
     names = ["doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"]
     types = [None, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
