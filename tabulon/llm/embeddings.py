@@ -46,11 +46,11 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _compare_block(rows: np.ndarray, vectors: np.ndarray, blocks: np.ndarray, table: int, shape: tuple[int, int], cosine: float):
+def _compare_block(rows: np.ndarray, vectors: np.ndarray, blocks: np.ndarray, across: bool, table: int, shape: tuple[int, int], cosine: float):
     """Links and local component of each row that links with another one of this group.
 
-    A pair that meets in several tables counts in the first alone, and one within a block
-    only where the block meets itself.
+    A pair that meets in several tables counts in the first alone. Where the group holds two
+    blocks, only pairs ``across`` them count; others do where a block meets itself.
     """
     vectors = unit(vectors)
     near = vectors @ vectors.T >= cosine
@@ -62,7 +62,7 @@ def _compare_block(rows: np.ndarray, vectors: np.ndarray, blocks: np.ndarray, ta
         part = slice(start, start + 128)
         met = (codes[part, None] == codes[None]).any(axis=2)
         due = near[part] & ~met
-        if blocks.min(initial=0) != blocks.max(initial=0):
+        if across:
             due &= blocks[part, None] != blocks[None]
         counts[part] = due.sum(axis=1)
     labels, before = rows.copy(), None
@@ -95,9 +95,7 @@ def _compare(shape: tuple[int, int], cosine: float, kind: str):
             whole = pa.Table.from_batches(parts)
             vectors = np.frombuffer(b"".join(whole.column("vector").to_pylist()), dtype=kind).reshape(len(whole), -1)
             rows, blocks = whole.column("row").to_numpy(), whole.column("block").to_numpy()
-            if low != high and blocks.min() == blocks.max():
-                continue
-            found = _compare_block(rows, vectors.astype(np.float64), blocks, table, shape, cosine)
+            found = _compare_block(rows, vectors.astype(np.float64), blocks, low != high, table, shape, cosine)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["row", "links", "root"])
 
     return compare

@@ -41,7 +41,7 @@ def codewords(count: int, seed: int = 7) -> np.ndarray:
     several random codes by the smallest distance between two words.
     """
     if count <= 7:
-        splits = range(1, max(2, 1 << (count - 1)))
+        splits = range(1, max(2, 1 << max(count - 1, 0)))
         return np.array([[1 if s >> c & 1 else -1 for s in splits] for c in range(count)], dtype=np.float64)
     random, bits = np.random.default_rng(seed), 15 * int(np.ceil(np.log2(count)))
     tries = [random.choice([-1.0, 1.0], size=(count, bits)) for _ in range(50)]
