@@ -15,12 +15,6 @@ from pyspark.sql import functions as F
 from tabulon.functions import round_half_even
 from tabulon.operators.reshape import first_by
 
-# Largest spine that is expanded as a literal list. Spines are report row lists
-# (areas, categories), a few hundred members; the grid literal holds members x
-# periods entries, so the bound keeps the plan small.
-MAX_SPINE_ROWS = 10_000
-
-
 # Most keys a derived key list may hold to be broadcast to every executor.
 MAX_BROADCAST_KEYS = 200_000
 
@@ -70,15 +64,10 @@ def derive_metrics(df: DataFrame, formulas: Sequence[tuple[str, object, int | No
     return out
 
 
-def spine_members(spine: DataFrame, code_col: str, order_col: str) -> list[tuple[str, int]]:
-    """The ordered members of a small spine dimension as literal pairs.
-
-    A spine is a report's row list, so it is bounded; the bound is checked.
-    """
-    rows = spine.select(code_col, order_col).limit(MAX_SPINE_ROWS + 1).collect()
-    if len(rows) > MAX_SPINE_ROWS:
-        raise ValueError(f"spine has more than {MAX_SPINE_ROWS} members")
-    return [(r[0], int(r[1])) for r in rows]
+def numbered_spine(codes: DataFrame) -> DataFrame:
+    """The distinct codes of a one-column table as a spine: member, and row_order from 1 by code."""
+    members = codes.toDF("member").where("member is not null").distinct()
+    return members.withColumn("row_order", F.row_number().over(Window.orderBy("member")))
 
 
 def conform_to_spine(
@@ -86,7 +75,7 @@ def conform_to_spine(
     groups: DataFrame,
     group_keys: Sequence[str],
     member_col: str,
-    members: Sequence[tuple[str, int]],
+    members: DataFrame,
     periods: Sequence[str],
     order: Sequence = (),
     skip_nulls: bool = False,
@@ -94,29 +83,25 @@ def conform_to_spine(
 ) -> DataFrame:
     """Lay cells onto (group, spine member, period): every listed member appears.
 
-    ``groups`` holds the distinct group keys to lay out; ``members`` lists
-    (member, row_order). Absent members get NULL and unlisted ones are dropped.
-    The spine grid is generated per group from a literal list and merged with
-    the cells by one aggregation instead of a join.
+    ``groups`` holds the distinct group keys to lay out; ``members`` has the
+    columns member and row_order. Absent members get NULL and unlisted ones are
+    dropped. The spine grid is merged with the cells by one aggregation.
     """
-    grid = F.array(
-        *[
-            F.struct(F.lit(m).alias("member"), F.lit(o).alias("row_order"), F.lit(p).alias("period"))
-            for m, o in members
-            for p in periods
-        ]
-    )
-    spine_rows = groups.select(*group_keys, F.explode(grid).alias("g")).select(
+    members = broadcast_if_small(members.select("member", "row_order"))
+    grid = F.explode(F.array(*[F.lit(p) for p in periods]))
+    spine_rows = groups.crossJoin(members).withColumn("period", grid).select(
         *group_keys,
-        F.col("g.member").alias("member"),
-        F.col("g.period").alias("period"),
-        F.col("g.row_order").alias("row_order"),
+        "member",
+        "period",
+        "row_order",
         F.lit(None).cast("double").alias("value"),
         F.lit(True).alias("is_spine"),
         *[F.lit(None).alias(f"_o{i}") for i in range(len(order))],
     )
-    listed = [m for m, _ in members]
-    data_rows = cells.where(F.col(member_col).isin(*listed) & F.col(period_col).isin(*periods)).select(
+    listed = cells.where(F.col(period_col).isin(*periods)).join(
+        members.select(F.col("member").alias(member_col)), member_col, "left_semi"
+    )
+    data_rows = listed.select(
         *group_keys,
         F.col(member_col).alias("member"),
         F.col(period_col).alias("period"),

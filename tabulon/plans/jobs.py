@@ -30,14 +30,16 @@ def land_and_merge(spark: SparkSession, data_dir: str, work_dir: str) -> CellTab
     observations into the cell table under ``work_dir``.
 
     Both sources go in as one named batch: one aggregation over their union,
-    rather than a second pass that re-reads and re-merges the whole table. A
-    repeated call finds the batch committed and redoes nothing.
+    rather than a second pass that re-reads and re-merges the whole table. The
+    batch is named by the state of its input files: a repeated call finds it
+    committed and redoes nothing, and new or changed files are merged.
     """
     records, quarantine = payload_ops.land_cube_records(tables.payloads(spark, data_dir), tables.requests(spark, data_dir))
     quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     table = CellTable(spark, f"{work_dir}/cells")
     landed = tables.observations(spark, data_dir).unionByName(records, allowMissingColumns=True)
-    table.merge(landed, f"observations+payloads@{data_dir}")
+    inputs = [tables.fingerprint(spark, tables.table_path(data_dir, t)) for t in ("observations", "payloads", "requests")]
+    table.merge(landed, "-".join(inputs))
     return table
 
 

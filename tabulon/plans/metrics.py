@@ -281,11 +281,9 @@ def label_first_in_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- spines and zips ------------------------------------------------------------------
 
-def area_spine(spark: SparkSession, data_dir: str, levels: Sequence[int] = (0, 1)) -> list[tuple[str, int]]:
+def area_spine(spark: SparkSession, data_dir: str, levels: Sequence[int] = (0, 1)) -> DataFrame:
     """Areas of the given levels ordered by code, numbered from 1."""
-    a = tables.areas(spark, data_dir).where(F.col("level").isin(*levels)).select("code", F.lit(0).alias("o"))
-    codes = sorted(c for c, _ in joins.spine_members(a, "code", "o"))
-    return [(c, i + 1) for i, c in enumerate(codes)]
+    return joins.numbered_spine(tables.areas(spark, data_dir).where(F.col("level").isin(*levels)).select("code"))
 
 
 def conform_to_spine(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:

@@ -297,8 +297,8 @@ def rank_and_metric_block_summary(
     v = v.join(ranks.where(F.col("item_rank") <= 2), ["TBL_ID", "ITM_ID"]).where(
         F.col("PRD_DE").isin(str(start), str(end))
     )
-    listed = sets.bridge(tables.member_sets(spark, data_dir), list_sets).select("member", F.lit(0).alias("o")).distinct()
-    members = [(m, i + 1) for i, (m, _) in enumerate(sorted(joins.spine_members(listed, "member", "o")))]
+    listed = sets.bridge(tables.member_sets(spark, data_dir), list_sets).select("member")
+    members = joins.numbered_spine(listed)
     groups = area_values(cells(spark, data_dir)).select("TBL_ID").distinct()
     v = v.withColumn("slot", F.concat(F.col("item_rank").cast("string"), F.lit("_"), F.col("PRD_DE")))
     laid = joins.conform_to_spine(
@@ -601,6 +601,10 @@ def quarterly_facility_report(
     """
     allc = cells(spark, data_dir).where(F.col("PRD_SE") == "Q")
     latest = periods.latest_quarter_per_year(allc, ["TBL_ID"])
+    # One quarter may be spelled in several ways; the spelling loaded last stands for the cell.
+    key = ["TBL_ID", "ITM_ID", "C1", "C2", "C3", "year"]
+    last = F.max_by(F.struct("value", "period"), F.struct("loaded_at", "request_seq", "rec_pos"))
+    latest = latest.groupBy(*key).agg(last.alias("last")).select(*key, "last.*")
     mapped = dimensions.map_hierarchy(latest, tables.hierarchy_codes(spark, data_dir))
     per = mapped.groupBy("TBL_ID", "ITM_ID", "C1", "group_nm", "year").agg(
         F.sum("value").alias("value"), F.max("period").alias("period"), F.min("display_order").alias("display_order")

@@ -12,5 +12,8 @@ v AS (
   FROM c JOIN buckets b ON c.C2 = b.member
   UNION ALL
   SELECT TBL_ID, C1, PRD_DE, 'total', coalesce(value, 0.0) FROM c WHERE C2 = '000'
+  UNION ALL
+  SELECT DISTINCT c.TBL_ID, c.C1, c.PRD_DE, n.bucket, CAST(NULL AS DOUBLE)
+  FROM c, (SELECT set_id AS bucket FROM buckets UNION SELECT 'total') n
 )
 SELECT TBL_ID, C1, PRD_DE, bucket, sum(v) AS value FROM v GROUP BY TBL_ID, C1, PRD_DE, bucket

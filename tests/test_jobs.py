@@ -42,3 +42,22 @@ def test_refresh_of_changed_tables_equals_full_recompute(spark):
     refreshed = jobs.refresh_changed(report(before), now, changed, report)
     cols = refreshed.columns
     assert_same_rows(rows_of_spark(refreshed, cols), rows_of_spark(report(now).select(*cols), cols))
+
+
+def test_area_share_report_job_takes_in_new_records_on_a_later_run(spark, scratch):
+    source, d, work = data_dir("sf0.001"), f"{scratch}/data", f"{scratch}/job"
+    for name in ("requests", "payloads", "member_sets"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{d}/{name}.parquet")
+    obs = spark.read.parquet(f"{source}/observations.parquet")
+    obs.write.parquet(f"{d}/observations.parquet")
+    first = jobs.area_share_report_job(spark, d, work_dir=work)
+    cols = first.columns
+    before = rows_of_spark(first, cols)
+    # Revised values made up for the test: every number gets another digit.
+    revised = obs.where("PRD_DE = '2024' and C1 = '11'").withColumns(
+        {"DT": F.concat("DT", F.lit("7")), "loaded_at": F.col("loaded_at") + F.expr("INTERVAL 9 YEARS")}
+    )
+    revised.write.mode("append").parquet(f"{d}/observations.parquet")
+    again = rows_of_spark(jobs.area_share_report_job(spark, d, work_dir=work), cols)
+    assert again != before
+    assert_same_rows(again, rows_of_spark(jobs.area_share_report_job(spark, d, work_dir=f"{scratch}/fresh"), cols))

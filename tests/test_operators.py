@@ -173,11 +173,27 @@ def test_derive_metrics_sees_rounded_results(spark):
 def test_conform_to_spine_fills_absent_members(spark):
     c = spark.createDataFrame([("t", "00", "2024", 9.0), ("t", "99", "2024", 1.0)], "T string, C1 string, PRD_DE string, value double")
     groups = spark.createDataFrame([("t",)], "T string")
-    out = joins.conform_to_spine(c, groups, ["T"], "C1", [("00", 1), ("11", 2)], ["2024"])
+    spine = spark.createDataFrame([("00", 1), ("11", 2)], "member string, row_order int")
+    out = joins.conform_to_spine(c, groups, ["T"], "C1", spine, ["2024"])
     got = {r["member"]: (r["row_order"], r["value"]) for r in out.collect()}
     assert got == {"00": (1, 9.0), "11": (2, None)}
 
 
+def test_spine_of_many_members(spark):
+    c = spark.createDataFrame([("t", "00005", "2024", 9.0)], "T string, C1 string, PRD_DE string, value double")
+    spine = joins.numbered_spine(spark.range(10_001).selectExpr("lpad(id, 5, '0')"))
+    out = joins.conform_to_spine(c, c.select("T"), ["T"], "C1", spine, ["2024"])
+    assert out.count() == 10_001
+    assert [(r.member, r.row_order) for r in out.where("value is not null").collect()] == [("00005", 6)]
+
+
+def test_bucket_without_a_member_cell_is_null(spark):
+    c = spark.createDataFrame([("t", "a", 2.0), ("t", "b", None), ("u", "z", 1.0)], "T string, C2 string, value double")
+    buckets = spark.createDataFrame([("x", "a"), ("x", "b"), ("y", "c")], "set_id string, member string")
+    got = {(r["T"], r.bucket): r.value for r in sets.bucket_totals(c, buckets, ["T"], "C2", ["z"]).collect()}
+    assert got == {("t", "x"): 2.0, ("t", "y"): None, ("t", "total"): None, ("u", "x"): None, ("u", "y"): None, ("u", "total"): 1.0}
+
+
 def test_zip_lists_pads_shorter_side(spark):
     left = spark.createDataFrame([("t", "b"), ("t", "a")], "T string, l string")
     right = spark.createDataFrame([("t", "x")], "T string, r string")
