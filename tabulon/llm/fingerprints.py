@@ -19,21 +19,19 @@ def pieces(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), PIECE_END), lambda piece: piece != "")
 
 
-def fingerprint(text: Column) -> Column:
-    """A multiset hash of the text's pieces: an array of WIDTH longs and the piece count.
-
-    Each piece hashes to 64 bits, and each bit adds to its own count modulo 2**30. So
-    texts with the same pieces have the same fingerprint in whatever order they stand,
-    and ``insert`` and ``delete`` update it without the rest of the text.
+def fingerprint(piece: Column) -> Column:
+    """A multiset hash of a group's pieces: WIDTH longs and the number of pieces.
+
+    An aggregate over rows of one piece each, such as ``explode_outer(pieces(text))``
+    gives; a null piece adds nothing. Each piece hashes to 64 bits, and each bit adds to
+    its own count modulo 2**30. So texts with the same pieces have the same fingerprint in
+    whatever order they stand, and ``insert`` and ``delete`` update it without the rest
+    of the text. Tasks sum up before the shuffle, and no text is shuffled.
     """
-    hashes = F.transform(pieces(text), lambda piece: F.xxhash64(piece))
+    bits = F.when(piece.isNotNull(), F.xxhash64(piece)).otherwise(F.lit(0))
     # Bits i and i + 32 of a hash count in the two halves of long i.
-    counts = [F.aggregate(hashes, F.lit(0).cast("long"), _add_bits(i)) for i in range(WIDTH)]
-    return F.array(*counts, F.size(hashes).cast("long"))
-
-
-def _add_bits(i: int):
-    return lambda total, piece: total + F.shiftrightunsigned(piece, i).bitwiseAND(F.lit(ONES))
+    counts = [F.sum(F.shiftrightunsigned(bits, i).bitwiseAND(F.lit(ONES))).bitwiseAND(F.lit(MASK)) for i in range(WIDTH)]
+    return F.array(*counts, F.count(piece))
 
 
 def insert(to: Column, more: Column) -> Column:

@@ -132,14 +132,18 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     parts = [made_up_text(rng, 8) + "." for _ in range(40)]
     a, b = "\n".join(parts[:30]), "\n".join(parts[30:])
     rows = [(a, b, "\n".join(reversed(parts)), "\n".join(parts[:24] + parts[34:])), (None, "", "", None)]
-    print_of = fingerprints.fingerprint
+    names, hashed = ["a", "b", "whole", "edited"], spark.createDataFrame([(1,), (2,)], "row int")
+    table = spark.createDataFrame([(i + 1, *row) for i, row in enumerate(rows)], ["row", *names])
+    for name in names:
+        pieces = table.select("row", F.explode_outer(fingerprints.pieces(F.col(name))).alias("piece"))
+        hashed = hashed.join(pieces.groupBy("row").agg(fingerprints.fingerprint(F.col("piece")).alias(name)), "row")
     one, none = (
-        spark.createDataFrame(rows, "a string, b string, whole string, edited string")
+        hashed.orderBy("row")
         .select(
-            (fingerprints.insert(print_of(F.col("a")), print_of(F.col("b"))) == print_of(F.col("whole"))).alias("inserted"),
-            (fingerprints.delete(print_of(F.col("whole")), print_of(F.col("b"))) == print_of(F.col("a"))).alias("deleted"),
-            fingerprints.likeness(print_of(F.col("a")), print_of(F.col("edited"))).alias("near"),
-            fingerprints.likeness(print_of(F.col("a")), print_of(F.col("b"))).alias("far"),
+            (fingerprints.insert(F.col("a"), F.col("b")) == F.col("whole")).alias("inserted"),
+            (fingerprints.delete(F.col("whole"), F.col("b")) == F.col("a")).alias("deleted"),
+            fingerprints.likeness(F.col("a"), F.col("edited")).alias("near"),
+            fingerprints.likeness(F.col("a"), F.col("b")).alias("far"),
         )
         .collect()
     )
