@@ -13,7 +13,7 @@ from tabulon.plans.common import cells
 from tabulon.sources import tables
 
 # Load-time cutoff of the default change report.
-DEFAULT_CUTOFF = "2025-07-01 00:00:00"
+DEFAULT_CUTOFF = "2025-07-01 00:00:00+00:00"
 
 
 def current_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
