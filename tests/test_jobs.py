@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from tabulon.operators import cells as cell_ops
 from tabulon.operators import quality
-from tabulon.plans import jobs
+from tabulon.plans import jobs, reports
 from tabulon.plans.reports import share_summary_from_cells
 from tabulon.sources import payloads as payload_ops
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
+from tests.helpers import obs_row, observations
 
 
 def test_area_share_report_job_merges_payloads_and_resumes(spark, scratch):
@@ -61,3 +62,18 @@ def test_area_share_report_job_takes_in_new_records_on_a_later_run(spark, scratc
     again = rows_of_spark(jobs.area_share_report_job(spark, d, work_dir=work), cols)
     assert again != before
     assert_same_rows(again, rows_of_spark(jobs.area_share_report_job(spark, d, work_dir=f"{scratch}/fresh"), cols))
+
+
+def test_facility_report_counts_a_quarter_in_two_spellings_once(spark, scratch):
+    rows = [
+        obs_row(1, 0, "t", "2021.1/4", "11", "5", se="Q", c2="a", minutes=1),
+        obs_row(2, 0, "t", "2021Q1", "11", "7", se="Q", c2="a", minutes=2),
+        obs_row(3, 0, "t", "2021.1/4", "11", "10", se="Q", c2="b", minutes=1),
+    ]
+    observations(spark, rows).write.parquet(f"{scratch}/observations.parquet")
+    codes = [("t", "a", "clinics", "one", 1), ("t", "b", "clinics", "two", 2)]
+    spark.createDataFrame(codes, "tbl_id string, code string, group_nm string, detail_nm string, display_order int").write.parquet(
+        f"{scratch}/hierarchy_codes.parquet"
+    )
+    got = reports.quarterly_facility_report(spark, scratch).collect()
+    assert [(r.group_nm, r.v2021) for r in got] == [("clinics", 17.0)]
