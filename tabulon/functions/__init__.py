@@ -8,7 +8,7 @@ from tabulon.functions.periods import (
     period_sort_key,
     normalized_period,
 )
-from tabulon.functions.ages import age_band, age_band_order
+from tabulon.functions.ages import age_band, age_band_order, is_five_year_band
 
 __all__ = [
     "clean_code",
@@ -27,4 +27,5 @@ __all__ = [
     "normalized_period",
     "age_band",
     "age_band_order",
+    "is_five_year_band",
 ]

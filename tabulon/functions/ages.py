@@ -31,6 +31,12 @@ def age_band(c) -> Column:
     )
 
 
+def is_five_year_band(c) -> Column:
+    """Whether a label is a closed band of five years, such as ``5 - 9세``."""
+    first, last = (F.regexp_extract(trim_ws(c), r"^([0-9]+)\s*[-~]\s*([0-9]+)세?$", i).try_cast("int") for i in (1, 2))
+    return F.coalesce(last - first == 4, F.lit(False))
+
+
 def age_band_order(c) -> Column:
     """Sort key of a band label: 0 for the total, then 1 (youngest) to 11 (oldest)."""
     t = _col(c)

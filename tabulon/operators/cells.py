@@ -109,10 +109,6 @@ def merge_cell_rows(rows: DataFrame) -> DataFrame:
     return _finish_cells(_latest_per_cell(rows)).select(*CURRENT_COLUMNS)
 
 
-def cells_as_of(obs: DataFrame, cutoff) -> DataFrame:
-    """Current cells using only rows loaded strictly before ``cutoff``."""
-    return current_cells(obs.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp")))
-
 
 def first_per_key(obs: DataFrame) -> DataFrame:
     """Per cell, the first non-NULL value and the first row's value in load order.
@@ -160,12 +156,6 @@ def revision_history(obs: DataFrame) -> DataFrame:
     )
 
 
-def cell_revision_counts(obs: DataFrame) -> DataFrame:
-    """Per cell: whether its rows carry two or more distinct DT texts."""
-    k = keyed(obs)
-    per_text = k.groupBy(*CELL_KEY, "DT").agg(F.count(F.lit(1)).alias("n"))
-    return per_text.groupBy(*CELL_KEY).agg((F.count(F.lit(1)) >= 2).alias("revised"))
-
 
 class CellTable:
     """A cell table kept up to date by merging batches of landed records.

@@ -58,7 +58,7 @@ def area_share_report_job(
     work_dir = work_dir or new_work_dir(spark, "area_share_report")
     table = land_and_merge(spark, data_dir, work_dir)
     report = share_summary_from_cells(table.current_cells(), tables.member_sets(spark, data_dir))
-    extract = landing.raw_extract(spark, data_dir)
+    extract = landing.source_extract(spark, data_dir)
     manifest = bundle.write_report_bundle(
         spark, work_dir, "reports", "area_share", run_date,
         raw=[("households raw", extract)], views=[("area share", report)], partition_by=["TBL_ID"],
@@ -79,7 +79,7 @@ def write_report_bundle(
     from tabulon.plans import metrics, reports
 
     work_dir = work_dir or new_work_dir(spark, "bundle")
-    raw = [("households raw", landing.raw_extract(spark, data_dir))]
+    raw = [("households raw", landing.source_extract(spark, data_dir))]
     views = [
         ("area pivot", metrics.pivot_periods(spark, data_dir)),
         ("area share", reports.single_metric_share_summary(spark, data_dir)),
@@ -114,7 +114,10 @@ def multi_source_metrics_job(
     merge_keys: Sequence[str] = ("C1", "C1_NM", "PRD_DE"),
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Check each source has the merge keys, write the metric pivot and raw extracts."""
+    """Years by metric of several sources, as written beside their raw extracts.
+
+    Each source must have the merge keys.
+    """
     from tabulon.plans.reports import multi_source_metrics
 
     work_dir = work_dir or new_work_dir(spark, "multi_source")
@@ -126,4 +129,6 @@ def multi_source_metrics_job(
             raise ValueError(f"source {s} lacks merge keys {missing}")
         raw.append((f"{s} raw", rows.drop("source", "source_pos")))
     views = [("metric pivot", multi_source_metrics(spark, data_dir))]
-    return bundle.write_report_bundle(spark, work_dir, "reports", "households", run_date, raw, views, ["TBL_ID"])
+    manifest = bundle.write_report_bundle(spark, work_dir, "reports", "households", run_date, raw, views, ["TBL_ID"])
+    path = manifest.where(F.col("kind") == "view").select("path").first()[0]
+    return spark.read.parquet(path).select(*views[0][1].columns)

@@ -310,7 +310,3 @@ def zip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = joins.zip_lists(left, right, ["TBL_ID"], "left_code", "right_item")
     return out.select("TBL_ID", "pos", "left_code", "right_item")
-
-
-def year_columns(years: Sequence[int]) -> list[Column]:
-    return [F.col(f"y{y}") for y in years]

@@ -10,7 +10,9 @@ from tabulon.operators import cells as cell_ops
 from tabulon.operators import dimensions, quality
 from tabulon.operators.cells import CELL_KEY, SERIES_KEY
 from tabulon.plans.common import cells
+from tabulon.session import new_work_dir
 from tabulon.sources import tables
+from tabulon.sources.store import written
 
 # Load-time cutoff of the default change report.
 DEFAULT_CUTOFF = "2025-07-01 00:00:00+00:00"
@@ -47,13 +49,10 @@ def coerce_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("DT", v.alias("value"), F.coalesce(v, F.lit(0.0)).alias("value_or_zero"), "rows")
 
 
-def validate_observations(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Records breaking a rule, one row per (record, rule); optionally written out."""
+def validate_observations(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Records breaking a rule, one row per (record, rule), written to a quarantine dataset."""
     out = quality.validate_observations(tables.observations(spark, data_dir), tables.stat_tables(spark, data_dir))
-    if quarantine_path:
-        out.write.mode("overwrite").parquet(quarantine_path)
-        return spark.read.parquet(quarantine_path)
-    return out
+    return written(out, path or new_work_dir(spark, "invalid_observations"))
 
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.functions import round_half_even
+from tabulon.functions import is_five_year_band, round_half_even
 from tabulon.operators import dimensions, joins, periods, sets
 from tabulon.operators import indicators as ind
 from tabulon.operators.reshape import drop_all_null, first_by, nulls_last_key, pivot_years, year_columns
@@ -361,7 +361,7 @@ def age_distribution_summary(
     c = age_ratio_cells(spark, data_dir).where((F.col("ITM_ID") == item) & (F.col("C1") == NATIONAL))
     c = c.where(F.col("C3").isNull())
     ys = [str(start), str(end)]
-    left = c.where(F.col("C2").isNotNull()).groupBy("TBL_ID", F.col("C2").alias("age_code")).agg(
+    left = c.where(F.col("C2").isNotNull() & is_five_year_band("C2_NM")).groupBy("TBL_ID", F.col("C2").alias("age_code")).agg(
         F.min("C2_NM").alias("age_name"),
         *[first_by("value", [F.lit(0)], F.col("PRD_DE") == y, True).alias(f"age_{y}") for y in ys],
     )

@@ -1,8 +1,10 @@
 """Versioned datasets with an idempotent commit log, on shared storage.
 
-A store keeps numbered versions of one or more named Parquet datasets
-(``v00000003/<part>``) and a commit log with one small JSON dataset per version
-(``_commits/00000003``) naming the batch ids folded into it. Spark's file
+A store keeps numbered versions of one or more named Parquet datasets, each in
+a folder of its own (``v00000003-<token>/<part>``), and a commit log with one
+small JSON dataset per version (``_commits/00000003``) naming that folder and
+the batch ids folded into it. Of two writers that race for a version one
+commits; the other's data is never read. Spark's file
 committer publishes a dataset's files only when its write job commits, and a
 version counts only once its commit entry is there, so a job that stops midway
 leaves the last committed version intact, and replaying a committed batch id is
@@ -14,10 +16,13 @@ any file system Spark can write to.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "version INT, batches ARRAY<STRING>, parts ARRAY<STRING>"
+COMMIT_SCHEMA = "version INT, folder STRING, batches ARRAY<STRING>, parts ARRAY<STRING>"
 DONE_SCHEMA = "path STRING"
 
 
@@ -42,8 +47,8 @@ class VersionedStore:
         rows = self.spark.read.schema(COMMIT_SCHEMA).json(log).collect()
         return sorted((r.asDict(recursive=True) for r in rows), key=lambda c: c["version"])
 
-    def _write_commit(self, version: int, batch_id: str, parts: list[str]) -> None:
-        entry = self.spark.createDataFrame([(version, [batch_id], sorted(parts))], COMMIT_SCHEMA)
+    def _write_commit(self, version: int, folder: str, batch_id: str, parts: list[str]) -> None:
+        entry = self.spark.createDataFrame([(version, folder, [batch_id], sorted(parts))], COMMIT_SCHEMA)
         # "errorifexists": two writers racing for one version cannot both commit it.
         entry.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:08d}")
 
@@ -57,14 +62,10 @@ class VersionedStore:
         commits = self._commits()
         return commits[-1]["version"] if commits else 0
 
-    def part_path(self, version: int, part: str) -> str:
-        return f"{self.path}/v{version:08d}/{part}"
-
-    def read(self, part: str, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        if v == 0:
-            return None
-        return self.spark.read.parquet(self.part_path(v, part))
+    def read(self, part: str, batch_id: str | None = None) -> DataFrame | None:
+        """A part of the latest version, or of the one that folded in ``batch_id``."""
+        found = [c for c in self._commits() if batch_id is None or batch_id in c["batches"]]
+        return self.spark.read.parquet(f"{self.path}/{found[-1]['folder']}/{part}") if found else None
 
     def commit(self, parts: dict[str, DataFrame], batch_id: str) -> bool:
         """Write every part as the next version and commit it under ``batch_id``.
@@ -76,20 +77,28 @@ class VersionedStore:
         if batch_id in self.committed_batches():
             return False
         version = self.latest_version() + 1
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(self.part_path(version, name))
-        self._write_commit(version, batch_id, list(parts))
+            df.write.parquet(f"{self.path}/{folder}/{name}")
+        self._write_commit(version, folder, batch_id, list(parts))
         return True
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new dataset and read it back; an existing one is an error."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(spark: SparkSession, name: str, digest, build) -> DataFrame:
     """Read a dataset written earlier for the same input digest, or build and write it.
 
     ``digest`` is a callable giving the input's digest; ``build`` one giving the
-    DataFrame. The dataset lives at ``<spark.checkpoint.dir>/tabulon/<name>/<digest>``
-    and counts only once a ``.done`` entry is written beside it after the build
-    committed, so a build that stopped midway is redone. Without a shared folder
-    the DataFrame is returned unbuilt.
+    DataFrame. Each build has a folder of its own under
+    ``<spark.checkpoint.dir>/tabulon/<name>/<digest>`` and counts only once a
+    ``done`` entry names it, so a build that stopped midway is redone and two
+    builders at once do not disturb each other. Without a shared folder the
+    DataFrame is returned unbuilt.
     """
     from tabulon.session import shared_root
 
@@ -98,8 +107,12 @@ def materialize(spark: SparkSession, name: str, digest, build) -> DataFrame:
     except RuntimeError:
         return build()
     path = f"{root}/tabulon/{name}/{digest()}"
-    done = f"{path}.done"
-    if not exists(spark, done, DONE_SCHEMA):
-        build().write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(path,)], DONE_SCHEMA).coalesce(1).write.mode("overwrite").json(done)
-    return spark.read.parquet(path)
+    done = f"{path}/done"
+    if exists(spark, done, DONE_SCHEMA):
+        built = spark.read.schema(DONE_SCHEMA).json(done).agg(F.min("path")).first()[0]
+        if built:
+            return spark.read.parquet(built)
+    built = f"{path}/{uuid.uuid4().hex[:12]}"
+    table = written(build(), built)
+    spark.createDataFrame([(built,)], DONE_SCHEMA).coalesce(1).write.mode("append").json(done)
+    return table

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from tabulon.functions import is_five_year_band
+from tabulon.plans import landing
 from tabulon.sources import payloads as payload_ops
+from tabulon.sources.store import VersionedStore
 
 REQ_SCHEMA = "request_seq bigint, provider string"
 PAY_SCHEMA = "request_seq bigint, attempt int, fetched_at timestamp, status int, body string"
@@ -74,3 +77,57 @@ def test_field_drift_counts_missing_and_non_strings(spark):
     assert drift[("DT_X", "DT")] == (2, 0, 1)
     assert drift[("DT_X", "C1")] == (2, 1, 0)
     assert ("DT_X", "TBL_ID") not in drift
+
+
+def test_landing_writes_records_and_quarantine_once(spark, scratch):
+    requests, payloads = frames(spark)
+    requests.write.parquet(f"{scratch}/in/requests.parquet")
+    payloads.write.parquet(f"{scratch}/in/payloads.parquet")
+    for land, rows, held in ((landing.land_cube_records, 2, {2, 3, 4}), (landing.land_nested_items, 3, {8, 9})):
+        work = f"{scratch}/{land.__name__}"
+        assert land(spark, f"{scratch}/in", work).count() == rows
+        assert land(spark, f"{scratch}/in", work).count() == rows
+        store = VersionedStore(spark, work)
+        assert store.latest_version() == 1
+        assert {r["request_seq"] for r in store.read("quarantine").collect()} == held
+
+
+def test_fetched_attempts_are_landed_once(spark, scratch):
+    spark.createDataFrame([(1, "ok", {}), (2, "late", {}), (3, "down", {})], "request_seq long, url string, params map<string,string>").write.parquet(
+        f"{scratch}/in/requests.parquet"
+    )
+    log = f"{scratch}/sent"
+
+    def transport(url, params):
+        """Answers made up for the test; each call leaves a line in the log."""
+        with open(log, "a") as f:
+            f.write(url + "\n")
+        with open(log) as f:
+            calls = f.read().split().count(url)
+        if url == "down":
+            raise ConnectionError
+        return (200, "[]") if url == "ok" or calls == 2 else (503, None)
+
+    got = landing.fetch_payloads(spark, f"{scratch}/in", transport, wait_seconds=0, path=f"{scratch}/attempts")
+    for _ in range(2):
+        rows = sorted((r["request_seq"], r["attempt"], r["status"]) for r in got.collect())
+        assert rows == [(1, 1, 200), (2, 1, 503), (2, 2, 200), (3, 1, None), (3, 2, None), (3, 3, None)]
+    with open(log) as f:
+        assert len(f.read().split()) == 6
+
+
+def test_five_year_bands(spark):
+    labels = ["0 - 4세", "95 - 99세", "5~9", "10-19세", "85세 이상", "100+", "미상", "계", None]
+    df = spark.createDataFrame([(x,) for x in labels], "label string")
+    assert [r[0] for r in df.where(is_five_year_band("label")).collect()] == labels[:3]
+
+
+def test_a_writer_that_loses_a_version_leaves_it_whole(spark, scratch):
+    first, second = (VersionedStore(spark, f"{scratch}/store") for _ in range(2))
+    assert first.commit({"part": spark.range(3)}, "a")
+    second.latest_version = lambda: 0  # it looked before the first one committed
+    try:
+        second.commit({"part": spark.range(9)}, "b")
+    except Exception as error:
+        assert "EXISTS" in str(error)
+    assert first.committed_batches() == {"a"} and first.read("part").count() == 3
