@@ -18,6 +18,8 @@ BANDS, ROWS = 21, 3
 BINS = BANDS * ROWS
 BIN_STARTS = np.array([i * (1 << 64) // BINS for i in range(BINS)], dtype=np.uint64)
 GROUP_MEMBERS = 200
+GROUP_SHINGLES = 1 << 20
+COLUMNS = 4096
 
 
 @lru_cache(1)
@@ -109,30 +111,118 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return members.union(hubs).join(texts, "node").groupBy("b", "part").applyInArrow(compare, "a long, b long")
 
 
-def _star_candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) to compare, and in how many buckets the two met.
+def _crowded(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of each bucket that holds several, and the two hubs of each bucket.
 
-    Each bucket links its members to two of them only: to the one that meets most others
-    over all its buckets, which is the original among copies that drifted apart, and to
-    one that changes from bucket to bucket. Pairs whose sizes rule out the similarity are
-    left out.
+    One hub is the member that meets most others over all its buckets, which is the
+    original among copies that drifted apart; the other changes from bucket to bucket.
     """
-    buckets = classes.select("node", "size", F.explode("keys").alias("key"))
+    buckets = classes.select("node", "size", F.posexplode("keys").alias("band", "key"))
     crowded = checkpointed(buckets.join(buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key"))
     ranked = crowded.join(crowded.groupBy("node").agg(F.sum("members").alias("met")), "node")
     hubs = ranked.groupBy("key").agg(
         F.max(F.struct("met", "node", "size")).alias("central"), F.min(F.struct(F.xxhash64("node", "key"), "node", "size")).alias("other")
     )
-    hubs = hubs.select("key", F.explode(F.array(*[F.struct(f"{h}.node", f"{h}.size") for h in ("central", "other")])).alias("hub"))
+    return crowded, checkpointed(hubs.select("key", F.array(*[F.struct(f"{h}.node", f"{h}.size") for h in ("central", "other")]).alias("hubs")))
+
+
+def _star_candidates(crowded: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a member and a hub to compare, and in how many buckets the two met.
+
+    Pairs whose sizes rule out the similarity are left out.
+    """
     low, high = F.least("size", "hub.size"), F.greatest("size", "hub.size")
     return (
-        crowded.join(hubs, "key")
+        crowded.join(hubs.select("key", F.explode("hubs").alias("hub")), "key")
         .where((F.col("node") != F.col("hub.node")) & (low * 100 >= high * percent))
         .groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b"))
         .agg(F.count("*").alias("shared"))
     )
 
 
+def _blocks(crowded: DataFrame, hubs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Blocks (block, node, component, left, right) in which members meet that no hub has linked.
+
+    Together they hold every pair of a bucket's members that lie in different groups,
+    are no hubs and have sizes that allow the similarity. A bucket is cut into parts of
+    bounded size, by levels of size and then by group, and a block is one part or two.
+    Neighbouring bands together part the buckets of single bands, so these suffice.
+    """
+    members = (
+        crowded.where((F.col("band") < BANDS) & (F.col("members") > 3))
+        .join(hubs, "key")
+        .where(~F.array_contains("hubs.node", F.col("node")))
+        .join(groups, "node", "left")
+        .select("key", "node", "size", F.coalesce("component", "node").alias("component"))
+    )
+    weight = F.greatest(F.lit(1 / GROUP_MEMBERS), F.col("size") / GROUP_SHINGLES)
+    whole = members.groupBy("key").agg(F.sum(weight).alias("weight"), F.min("component").alias("least"), F.max("component").alias("most"))
+    # Sizes of similar sets lie in the same level or in neighbouring ones.
+    level = F.when(F.col("weight") > 1, F.floor(F.log("size") / F.lit(np.log(100 / percent) + 1e-9))).otherwise(0)
+    members = checkpointed(members.join(whole.where("least < most"), "key").select("key", "node", "size", "component", level.alias("level")))
+    heaps = members.groupBy("key", "level", "component").agg(F.sum(weight).alias("heap"))
+    rest = heaps.groupBy("key", "level").agg(F.sum(F.when(F.col("heap") <= 1, F.col("heap"))).alias("rest"))
+    part = F.when(F.col("heap") > 1, F.xxhash64("component", F.pmod(F.xxhash64("node"), F.ceil("heap")))).otherwise(
+        F.pmod(F.xxhash64("component"), F.ceil("rest"))
+    )
+    placed = members.join(heaps, ["key", "level", "component"]).join(rest, ["key", "level"])
+    placed = checkpointed(placed.select("key", "node", "component", F.struct("level", part.alias("slot")).alias("part")))
+    parts = placed.groupBy("key", "part").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    met = (
+        parts.alias("a")
+        .join(parts.alias("b"), "key")
+        .where("a.part <= b.part and b.part.level - a.part.level <= 1 and least(a.least, b.least) < greatest(a.most, b.most)")
+        .where("a.part < b.part or a.least < a.most")
+        .select("key", F.col("a.part").alias("one"), F.col("b.part").alias("two"))
+    )
+    sides = met.select("key", "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("part"))
+    return sides.join(placed, ["key", "part"]).select(
+        F.struct("key", "one", "two").alias("block"),
+        "node",
+        "component",
+        (F.col("part") == F.col("one")).alias("left"),
+        (F.col("part") == F.col("two")).alias("right"),
+    )
+
+
+def common_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each set of ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders > 1
+    kept = shared[column]
+    owner, column = owner[kept], (np.cumsum(shared) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(left), len(right)), dtype=np.int64)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        at = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        held = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        held[owner[at], column[at] - start] = 1
+        common += (held[left] @ held[right].T).astype(np.int64)
+    return common
+
+
+def _links_in_blocks(blocks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that join the groups within each block, none that closes a circle."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, groups = table.column("node").to_pylist(), table.column("component").to_numpy()
+        sets = [shingle_set(t.as_py()) for t in table.column("text")]
+        left, right = (np.flatnonzero(table.column(side).to_numpy()) for side in ("left", "right"))
+        common, sizes = common_counts(sets, left, right), np.array([len(s) for s in sets])
+        similar = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+        links, groups = [], groups.copy()
+        for i, j in np.argwhere(similar & (groups[left][:, None] != groups[right])):
+            a, b = left[i], right[j]
+            if groups[a] != groups[b]:
+                links.append((nodes[a], nodes[b]))
+                groups[groups == groups[b]] = groups[a]
+        return pa.table({end: pa.array([link[k] for link in links], pa.int64()) for k, end in enumerate("ab")})
+
+    return blocks.join(texts, "node").groupBy("block").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The group of near copies that each document belongs to.
 
@@ -145,8 +235,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     with nothing, has a null component_id and is kept.
 
     Documents with equal sets become one class first. Classes that share a band of the
-    signature meet in a bucket, which emits a star of links, never all pairs. Each candidate is confirmed on the full sets: first the best partner
-    of each class, then those others that still lie in different groups.
+    signature meet in a bucket, and those similar there end in one group. Each bucket
+    first emits a star of candidates, confirmed on the full sets: the best partner of each
+    class, then those others that still lie in different groups. Members that are in
+    different groups even then are compared with each other in blocks of bounded size.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
@@ -157,10 +249,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    candidates = checkpointed(_star_candidates(classes, percent))
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node")
-    texts = docs.join(wanted.select("node", "digest", F.col("first_doc").alias("doc_id")), "doc_id").select("node", "digest", "text")
-    texts = checkpointed(texts.distinct().mapInArrow(_texts_of_classes, "node long, text string"))
+    crowded, hubs = _crowded(classes)
+    candidates = checkpointed(_star_candidates(crowded, hubs, percent))
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        wanted = nodes.distinct().join(classes, "node").select("node", "digest", F.col("first_doc").alias("doc_id"))
+        texts = docs.join(wanted, "doc_id").select("node", "digest", "text")
+        return checkpointed(texts.distinct().mapInArrow(_texts_of_classes, "node long, text string"))
+
+    texts = texts_of(candidates.select(F.explode(F.array("a", "b")).alias("node")))
 
     best = candidates.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
     links = checkpointed(_confirm(best, texts, percent))
@@ -174,6 +271,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select("a", "b")
     )
     groups = connected_components(groups.union(_confirm(apart, texts, percent)))
+    blocks = checkpointed(_blocks(crowded, hubs, groups, percent))
+    links = _links_in_blocks(blocks, texts_of(blocks.select("node")), percent)
+    groups = connected_components(groups.union(links))
 
     member = classes.join(groups, "node", "left").select("digest", "first_doc", F.coalesce("component", "node").alias("component"))
     smallest = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))

@@ -60,6 +60,21 @@ def test_near_duplicate_groups_equal_comparing_all_pairs(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(component))
 
 
+def test_similar_texts_of_a_large_template_family_are_grouped(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefgh", k=9))
+    template = [word() for _ in range(84)]
+    texts = []
+    for _ in range(300):
+        own = [word() for _ in range(6)]
+        texts += [" ".join(template + own + [word() for _ in range(14)]) for _ in range(2)]
+    sets = [shingle_set(t) for t in texts]
+    meet = [set(near_duplicates.band_keys(near_duplicates.signature(s))[: near_duplicates.BANDS].tolist()) for s in sets]
+    want = [i - 1 if i % 2 and meet[i] & meet[i - 1] else i for i in range(len(texts))]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_near_duplicates_with_null_and_repeated_ids(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(None, text), (None, text), (3, text), (3, text), (3, "else"), (5, text)], "doc_id long, text string")
