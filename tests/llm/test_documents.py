@@ -181,6 +181,17 @@ def test_license_names_and_notices(spark):
     assert got[3].base_labels == "" and 0.8 <= got[3].score < 1
 
 
+def test_every_license_notice_has_its_place(spark):
+    bsd, mit = (next(t for t, label in licenses.TEMPLATES.items() if label == x) for x in ("bsd", "mit"))
+    n, edited = len(bsd.split()), bsd.replace("source", "text")
+    texts = [f"{bsd} {edited} {bsd}", f"one two {mit} " + "filler " * 50 + f"{bsd} {mit}", None, "no notice"]
+    got = [(r.doc_id, r.label, r.first_word, r.last_word) for r in licenses.license_notices(documents(spark, texts)).collect()]
+    m = len(mit.split())
+    after = 2 + m + 50
+    assert [g for g in got if g[0] == 0] == [(0, "bsd", 0, n - 1), (0, "bsd", n, 2 * n - 1), (0, "bsd", 2 * n, 3 * n - 1)]
+    assert [g for g in got if g[0]] == [(1, "mit", 2, m + 1), (1, "bsd", after, after + n - 1), (1, "mit", after + n, after + n + m - 1)]
+
+
 def test_mixture_reaches_its_weights_and_keeps_every_row(spark):
     rows = [(i, "word " * (5 + i % 7), None, "big" if i % 5 else ["small", None][i // 5 % 2], 0) for i in range(4000)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("weight", F.lit("clash"))
