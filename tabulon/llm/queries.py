@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import archives, embeddings, language, licenses, lines, mixing, near_duplicates, packing, quality
+from tabulon.llm import (
+    archives,
+    embeddings,
+    importance,
+    language,
+    licenses,
+    lines,
+    mixing,
+    near_duplicates,
+    packing,
+    periodic,
+    personal_data,
+    quality,
+)
 from tabulon.session import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -80,3 +93,39 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate vectors."""
     return embeddings.embedding_groups(_table(spark, data_dir, "embeddings"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, and digests of all runs and of the text without repeats."""
+    found = periodic.collapse_runs(docs)
+    order = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"]))
+    longest = F.array_min(order)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, period = -longest["col1"], longest["period"]
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        longest["start"].alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn to resemble the benchmark's passages."""
+    return importance.draw_like(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, found by patterns and by the span model."""
+    docs = _table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    plain = F.filter("spans", lambda s: s["by_pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
