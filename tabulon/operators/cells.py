@@ -13,7 +13,7 @@ and merging batches in any order gives the same table as one run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions import clean_code, clean_name, parse_value, trim_ws
@@ -54,8 +54,9 @@ def _latest_per_cell(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*CELL_KEY).agg(w).select(*CELL_KEY, *[F.col("w")[c].alias(c) for c in cols])
 
 
-def _finish_cells(latest: DataFrame) -> DataFrame:
-    out = latest.withColumns(
+def finish_cells(latest: DataFrame) -> DataFrame:
+    """Cells with cleaned names and a numeric value, from the latest row of each."""
+    return latest.withColumns(
         {
             "C1_NM": clean_name("C1_NM"),
             "C2_NM": clean_name("C2_NM"),
@@ -64,7 +65,6 @@ def _finish_cells(latest: DataFrame) -> DataFrame:
             "value": parse_value("DT"),
         }
     )
-    return out
 
 
 def current_cells(obs: DataFrame) -> DataFrame:
@@ -73,29 +73,7 @@ def current_cells(obs: DataFrame) -> DataFrame:
     Output columns: the cell key, C1_NM..C3_NM, ITM_NM, UNIT_NM, DT, value,
     LST_CHN_DE, PRD_SE, ORG_ID, loaded_at, request_seq, rec_pos.
     """
-    return _finish_cells(_latest_per_cell(keyed(obs)))
-
-
-def current_cells_with_history(obs: DataFrame) -> DataFrame:
-    """``current_cells`` plus two facts about each cell's past, from the same
-    aggregation: ``first_loaded`` (its earliest load time) and ``revised``
-    (whether its rows carry two or more distinct DT texts, NULL counting as one).
-
-    Distinct texts are judged from min, max and NULL counts, which is exact and
-    needs no set, so the whole row stays one map-side-combined aggregation.
-    """
-    k = keyed(obs)
-    cols = [c for c in LOAD_ORDER + CARRIED if c in k.columns]
-    n_all = F.count(F.lit(1))
-    n_dt = F.count("DT")
-    revised = (F.min("DT") != F.max("DT")) | ((n_dt > 0) & (n_dt < n_all))
-    agg = k.groupBy(*CELL_KEY).agg(
-        F.max(F.struct(*[F.col(c) for c in cols])).alias("w"),
-        F.min("loaded_at").alias("first_loaded"),
-        F.coalesce(revised, F.lit(False)).alias("revised"),
-    )
-    latest = agg.select(*CELL_KEY, *[F.col("w")[c].alias(c) for c in cols], "first_loaded", "revised")
-    return _finish_cells(latest)
+    return finish_cells(_latest_per_cell(keyed(obs)))
 
 
 def current_cell_values(obs: DataFrame) -> DataFrame:
@@ -106,8 +84,7 @@ def current_cell_values(obs: DataFrame) -> DataFrame:
 def merge_cell_rows(rows: DataFrame) -> DataFrame:
     """The published cell table from rows that are already keyed, such as the
     latest rows per cell of several batches; the latest load order wins."""
-    return _finish_cells(_latest_per_cell(rows)).select(*CURRENT_COLUMNS)
-
+    return finish_cells(_latest_per_cell(rows)).select(*CURRENT_COLUMNS)
 
 
 def first_per_key(obs: DataFrame) -> DataFrame:
@@ -154,49 +131,3 @@ def revision_history(obs: DataFrame) -> DataFrame:
         F.col("first.lo.loaded_at").alias("first_loaded"),
         F.col("last.hi.loaded_at").alias("last_loaded"),
     )
-
-
-
-class CellTable:
-    """A cell table kept up to date by merging batches of landed records.
-
-    Each merge writes a new version of the state (the struct-max of the old state
-    and the batch) in a :class:`VersionedStore`. A batch id that is already
-    committed is skipped, so replaying a batch after a stop neither loses nor
-    double-counts records, and because the merge is associative any batching
-    gives the same table as one run over everything.
-
-    State rows keep the load order fields so that later merges can compare them.
-    """
-
-    PART = "cells"
-
-    def __init__(self, spark: SparkSession, path: str):
-        from tabulon.sources.store import VersionedStore
-
-        self.spark = spark
-        self.store = VersionedStore(spark, path)
-
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Upsert one batch of observation rows; returns False if already merged."""
-        if batch_id in self.store.committed_batches():
-            return False
-        incoming = _latest_per_cell(keyed(batch))
-        old = self.store.read(self.PART)
-        merged = incoming if old is None else _latest_per_cell(old.unionByName(incoming, allowMissingColumns=True))
-        return self.store.commit({self.PART: merged}, batch_id)
-
-    def state(self) -> DataFrame:
-        """Raw merged state (load order fields included)."""
-        df = self.store.read(self.PART)
-        if df is None:
-            raise RuntimeError(f"cell table at {self.store.path} has no committed version")
-        return df
-
-    def current(self) -> DataFrame:
-        """The published cell table."""
-        return _finish_cells(self.state()).select(*CURRENT_COLUMNS)
-
-    def current_cells(self) -> DataFrame:
-        """All columns of current cells, as ``current_cells`` returns them."""
-        return _finish_cells(self.state())

@@ -2,42 +2,77 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.operators.cells import current_cells_with_history
+from tabulon.operators.cell_table import CellTable, current_cells_with_history
 from tabulon.operators.reshape import area_cells, first_by, nulls_last_key
+from tabulon.session import shared_root
 from tabulon.sources import tables
+from tabulon.sources.store import exists
 
 REPORT_YEARS = (2020, 2021, 2022, 2023, 2024)
 # Bumped whenever the layout or the rules of the built cell table change, so an
 # older build is never read by newer code.
-CELLS_FORMAT = "cells-v2"
+CELLS_FORMAT = "cells-v3"
+BUILD_SCHEMA = "digest STRING, table STRING, files STRING"
 NATIONAL = "00"
 # Subtotal sets of areas used by the yearly area reports.
 AREA_SETS = ("metro", "cities", "provinces")
 
 
-def cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current cells of the landed observations, built once per version of the input.
-
-    Besides the current row, each cell carries ``first_loaded`` and ``revised``
-    (see ``current_cells_with_history``), which the freshness and late-arrival
-    reports read.
-
-    Nearly every report starts from the current cells, and building them is the
-    expensive step (a shuffle of every landed record). The cell table is written
-    once under the shared folder named by spark.checkpoint.dir, keyed by a digest
-    of the observation files, and later plans read it; that also cuts their
-    lineage, so a lost executor never recomputes the merge. A new or changed
-    input file gives a new digest and a fresh build. Without a shared folder the
-    cells are computed in place.
+def cell_table(spark: SparkSession, data_dir: str) -> CellTable:
+    """The stored cell table of the landed observations, brought up to date first.
+
+    The table lies under the shared folder named by spark.checkpoint.dir, with a log of
+    the file listings it was built for. If the listing is in the log, that table is used
+    as it is. If files have only been added since the last build, a branch of its table
+    takes in those files, so the work follows what is new. A file that changed or went
+    away may have held the newest row of a cell, so then all files are merged afresh.
     """
-    from tabulon.sources.store import materialize
+    source = tables.table_path(data_dir, "observations")
+    home = f"{shared_root(spark)}/tabulon/{CELLS_FORMAT}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    digest, log = tables.fingerprint(spark, source), f"{home}/builds"
+    last = None
+    if exists(spark, log, BUILD_SCHEMA):
+        builds = spark.read.schema(BUILD_SCHEMA).json(log)
+        this_one, written = F.col("digest") == digest, F.col("_metadata.file_modification_time")
+        last = builds.orderBy(F.desc(this_one), F.desc(written), "table").first()
+        if last and last.digest == digest:
+            return CellTable(spark, last.table)
+    build = f"{home}/{uuid.uuid4().hex[:12]}"
+    files, table, added = tables.landed_files(spark, source), CellTable(spark, f"{build}/cells"), None
+    if last:
+        known = spark.read.parquet(last.files)
+        if known.join(files, "entry", "left_anti").isEmpty():
+            added = [r.path for r in files.join(known, "entry", "left_anti").select("path").collect()]
+    if added:
+        table = CellTable(spark, last.table).branch(f"{build}/cells")
+        table.merge(tables.spread_records(spark.read.option("basePath", source).parquet(*added)), digest)
+    else:
+        table.merge(tables.observations(spark, data_dir), digest)
+    files.coalesce(1).write.parquet(f"{build}/files")
+    entry = spark.createDataFrame([(digest, f"{build}/cells", f"{build}/files")], BUILD_SCHEMA)
+    entry.coalesce(1).write.mode("append").json(log)
+    return table
+
 
-    build = lambda: current_cells_with_history(tables.observations(spark, data_dir))
-    path = tables.table_path(data_dir, "observations")
-    return materialize(spark, CELLS_FORMAT, lambda: tables.fingerprint(spark, path), build)
+def cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current cells of the landed observations, from the stored cell table.
+
+    Besides the current row, each cell carries ``first_loaded`` and ``revised``, which the
+    freshness and late-arrival reports read. Nearly every report starts here. Reading the
+    stored table also cuts lineage, so a lost executor never repeats the merge. Without a
+    shared folder the cells are computed in place.
+    """
+    try:
+        shared_root(spark)
+    except RuntimeError:
+        return current_cells_with_history(tables.observations(spark, data_dir))
+    return cell_table(spark, data_dir).current_cells()
 
 
 def yearly(c: DataFrame) -> DataFrame:

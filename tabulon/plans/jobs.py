@@ -8,14 +8,15 @@ and re-running a finished one changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.operators.cells import CellTable
+from tabulon.operators.cell_table import CellTable
 from tabulon.plans import landing
+from tabulon.plans.common import cell_table
 from tabulon.plans.reports import share_summary_from_cells
 from tabulon.session import new_work_dir
 from tabulon.sources import bundle, tables
@@ -26,20 +27,18 @@ DEFAULT_RUN_DATE = date(2025, 10, 1)
 
 
 def land_and_merge(spark: SparkSession, data_dir: str, work_dir: str) -> CellTable:
-    """Land cube payloads (with quarantine) and merge them and the landed
-    observations into the cell table under ``work_dir``.
+    """The cells of the landed observations and of cube payloads not flattened yet.
 
-    Both sources go in as one named batch: one aggregation over their union,
-    rather than a second pass that re-reads and re-merges the whole table. The
-    batch is named by the state of its input files: a repeated call finds it
-    committed and redoes nothing, and new or changed files are merged.
+    A branch of the stored cell table takes in the payloads' records; only the buckets they
+    touch are written, and the stored table stays as it is. Unusable bodies go to a
+    quarantine. The branch is named by the state of its input files: a repeated call finds
+    it complete and merges nothing.
     """
+    inputs = [tables.fingerprint(spark, tables.table_path(data_dir, t)) for t in ("observations", "payloads", "requests")]
     records, quarantine = payload_ops.land_cube_records(tables.payloads(spark, data_dir), tables.requests(spark, data_dir))
     quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-    table = CellTable(spark, f"{work_dir}/cells")
-    landed = tables.observations(spark, data_dir).unionByName(records, allowMissingColumns=True)
-    inputs = [tables.fingerprint(spark, tables.table_path(data_dir, t)) for t in ("observations", "payloads", "requests")]
-    table.merge(landed, "-".join(inputs))
+    table = cell_table(spark, data_dir).branch(f"{work_dir}/cells/{'-'.join(inputs)}")
+    table.merge(records, "payloads")
     return table
 
 
@@ -88,24 +87,6 @@ def write_report_bundle(
     return bundle.write_report_bundle(spark, work_dir, "reports", "population", run_date, raw, views, ["TBL_ID"])
 
 
-def refresh_changed(
-    previous: DataFrame,
-    cells: DataFrame,
-    changed_tables: DataFrame,
-    report: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Recompute a per-table report only for changed tables.
-
-    ``report`` maps cells to report rows and must treat tables independently (all
-    reports here group by TBL_ID). Rows of unchanged tables come from
-    ``previous``; the result equals recomputing everything.
-    """
-    keys = changed_tables.select("TBL_ID").distinct()
-    kept = previous.join(keys, "TBL_ID", "left_anti")
-    fresh = report(cells.join(keys, "TBL_ID", "left_semi"))
-    return kept.unionByName(fresh)
-
-
 def multi_source_metrics_job(
     spark: SparkSession,
     data_dir: str,

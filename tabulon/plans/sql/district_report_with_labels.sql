@@ -7,11 +7,11 @@ named AS (
   FROM observations
 ),
 per_code AS (
-  SELECT TBL_ID, code, arg_max_null(name, (loaded_at, request_seq, rec_pos)) AS name
+  SELECT TBL_ID, code, arg_max(name, (loaded_at, request_seq, rec_pos)) AS name
   FROM named
   GROUP BY TBL_ID, code
 ),
-repeats AS (SELECT TBL_ID, name, count(DISTINCT code) AS n FROM named GROUP BY TBL_ID, name),
+repeats AS (SELECT TBL_ID, name, count(*) AS n FROM per_code GROUP BY TBL_ID, name),
 -- Province names lose the first matching administrative suffix, in this order.
 parents AS (
   SELECT TBL_ID, code AS parent,

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version INT, folder STRING, batches ARRAY<STRING>, parts ARRAY<STRING>"
-DONE_SCHEMA = "path STRING"
 
 
 def exists(spark: SparkSession, path: str, schema: str) -> bool:
@@ -88,31 +87,3 @@ def written(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new dataset and read it back; an existing one is an error."""
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def materialize(spark: SparkSession, name: str, digest, build) -> DataFrame:
-    """Read a dataset written earlier for the same input digest, or build and write it.
-
-    ``digest`` is a callable giving the input's digest; ``build`` one giving the
-    DataFrame. Each build has a folder of its own under
-    ``<spark.checkpoint.dir>/tabulon/<name>/<digest>`` and counts only once a
-    ``done`` entry names it, so a build that stopped midway is redone and two
-    builders at once do not disturb each other. Without a shared folder the
-    DataFrame is returned unbuilt.
-    """
-    from tabulon.session import shared_root
-
-    try:
-        root = shared_root(spark)
-    except RuntimeError:
-        return build()
-    path = f"{root}/tabulon/{name}/{digest()}"
-    done = f"{path}/done"
-    if exists(spark, done, DONE_SCHEMA):
-        built = spark.read.schema(DONE_SCHEMA).json(done).agg(F.min("path")).first()[0]
-        if built:
-            return spark.read.parquet(built)
-    built = f"{path}/{uuid.uuid4().hex[:12]}"
-    table = written(build(), built)
-    spark.createDataFrame([(built,)], DONE_SCHEMA).coalesce(1).write.mode("append").json(done)
-    return table

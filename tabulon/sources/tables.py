@@ -44,7 +44,11 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "observations"), ["request_seq", "rec_pos"])
+    return spread_records(read_table(spark, data_dir, "observations"))
+
+
+def spread_records(obs: DataFrame) -> DataFrame:
+    return spread(obs, ["request_seq", "rec_pos"])
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,26 +59,27 @@ def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "payloads"), ["request_seq", "attempt"])
 
 
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path``: path, length and an entry that changes with the file.
+
+    The listing is read as a binary-file dataset without its content, so no file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    entry = F.concat_ws("|", "path", F.col("length").cast("string"), F.unix_micros("modificationTime").cast("string"))
+    return files.select("path", "length", entry.alias("entry"))
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short digest of the files under ``path``: names, sizes and modification times.
 
-    Any landed change to the table changes the digest. The listing is read as a
-    binary-file dataset without its content column, so no file is opened, and is
-    folded into order-independent XORs of two hashes per file; the listing never
-    passes through the driver.
+    Any landed change to the table changes the digest. The listing is folded into
+    order-independent XORs of two hashes per file.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "length", "modificationTime")
-    )
-    entry = F.concat_ws("|", "path", F.col("length").cast("string"), F.unix_micros("modificationTime").cast("string"))
-    r = files.agg(
+    r = landed_files(spark, path).agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
-        F.coalesce(F.bit_xor(F.xxhash64(entry)), F.lit(0)).alias("x"),
-        F.coalesce(F.bit_xor(F.hash(entry)), F.lit(0)).alias("y"),
+        F.coalesce(F.bit_xor(F.xxhash64("entry")), F.lit(0)).alias("x"),
+        F.coalesce(F.bit_xor(F.hash("entry")), F.lit(0)).alias("y"),
     ).first()
     return f"{r['n']:x}-{r['bytes']:x}-{r['x'] & (2**64 - 1):016x}-{r['y'] & (2**32 - 1):08x}"
 

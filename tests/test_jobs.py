@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tabulon.operators import cells as cell_ops
-from tabulon.operators import quality
 from tabulon.plans import jobs, reports
 from tabulon.plans.reports import share_summary_from_cells
 from tabulon.sources import payloads as payload_ops
@@ -31,20 +30,6 @@ def test_area_share_report_job_merges_payloads_and_resumes(spark, scratch):
     assert [(m["position"], m["kind"]) for m in sorted(manifest, key=lambda m: m["position"])] == [(1, "raw"), (2, "view")]
 
 
-def test_refresh_of_changed_tables_equals_full_recompute(spark):
-    d = data_dir("sf0.001")
-    obs = spark.read.parquet(f"{d}/observations.parquet")
-    sets_df = spark.read.parquet(f"{d}/member_sets.parquet")
-    cutoff = "2025-07-01 00:00:00"
-    before = cell_ops.current_cells(obs.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp")))
-    now = cell_ops.current_cells(obs)
-    report = lambda c: share_summary_from_cells(c, sets_df)
-    changed = quality.changed_cells_since(obs, cutoff).select("TBL_ID").distinct()
-    refreshed = jobs.refresh_changed(report(before), now, changed, report)
-    cols = refreshed.columns
-    assert_same_rows(rows_of_spark(refreshed, cols), rows_of_spark(report(now).select(*cols), cols))
-
-
 def test_area_share_report_job_takes_in_new_records_on_a_later_run(spark, scratch):
     source, d, work = data_dir("sf0.001"), f"{scratch}/data", f"{scratch}/job"
     for name in ("requests", "payloads", "member_sets"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tabulon.operators.cell_table import CellTable
 from tabulon.operators import cells as cell_ops
 from tabulon.operators import dimensions, indicators, joins, periods, quality, sets
 from tabulon.operators.reshape import first_by, pivot_years
@@ -52,7 +53,7 @@ def test_cell_table_batches_in_any_order_equal_one_run(spark, scratch):
             for i in range(6) for j in range(5)]
     obs = observations(spark, rows)
     whole = sorted(map(tuple, cell_ops.current_cell_values(obs).collect()))
-    table = cell_ops.CellTable(spark, f"{scratch}/cells")
+    table = CellTable(spark, f"{scratch}/cells")
     for seq in (3, 0, 5, 1, 4, 2):
         assert table.merge(obs.where(F.col("request_seq") == seq), f"b{seq}")
     assert not table.merge(obs.where(F.col("request_seq") == 3), "b3")  # a replay changes nothing
@@ -145,8 +146,21 @@ def test_qualify_region_names_counts_distinct_codes(spark):
     obs = observations(spark, rows)
     got = as_dict(dimensions.qualify_region_names(obs), "code", "label")
     assert got == {"11": "서울특별시", "28": "인천광역시", "11140": "서울_중구", "28110": "인천_중구", "28185": "연수구"}
-    by_rows = as_dict(dimensions.qualify_region_names(obs, count="rows"), "code", "label")
-    assert by_rows["28185"] == "인천_연수구"
+
+
+def test_region_names_are_the_last_loaded_ones_that_are_not_null(spark):
+    base = obs_row(1, 5, "T", "2024", "28185", "1", c1_nm="연수구", minutes=3)
+    unnamed = (*base[:7], None, *base[8:])
+    obs = observations(spark, [
+        obs_row(1, 0, "T", "2024", "28", "1", c1_nm="인천광역시"),
+        obs_row(1, 1, "T", "2024", "28185", "1", c1_nm="연수구", minutes=1),
+        unnamed,
+        # A name that this code no longer has does not make it a repeat.
+        obs_row(1, 2, "T", "2024", "28110", "1", c1_nm="연수구", minutes=1),
+        obs_row(1, 3, "T", "2024", "28110", "1", c1_nm="중구", minutes=2),
+    ])
+    got = {r.code: (r.name, r.label) for r in dimensions.qualify_region_names(obs).collect()}
+    assert got == {"28": ("인천광역시",) * 2, "28185": ("연수구",) * 2, "28110": ("중구",) * 2}
 
 
 def test_rebucket_ages_sums_bands(spark):
