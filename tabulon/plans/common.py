@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators.cell_table import CellTable, current_cells_with_history
+from tabulon.operators.joins import broadcast_if_small
 from tabulon.operators.reshape import area_cells, first_by, nulls_last_key
 from tabulon.session import shared_root
 from tabulon.sources import tables
@@ -17,9 +18,11 @@ from tabulon.sources.store import exists
 REPORT_YEARS = (2020, 2021, 2022, 2023, 2024)
 # Bumped whenever the layout or the rules of the built cell table change, so an
 # older build is never read by newer code.
-CELLS_FORMAT = "cells-v3"
+CELLS_FORMAT = "cells-v4"
 BUILD_SCHEMA = "digest STRING, table STRING, files STRING"
 NATIONAL = "00"
+MALE, FEMALE, BOTH = "남자", "여자", "계"
+FIVE_YEAR_MARKER = "20 - 24세"
 # Subtotal sets of areas used by the yearly area reports.
 AREA_SETS = ("metro", "cities", "provinces")
 
@@ -54,6 +57,7 @@ def cell_table(spark: SparkSession, data_dir: str) -> CellTable:
         table.merge(tables.spread_records(spark.read.option("basePath", source).parquet(*added)), digest)
     else:
         table.merge(tables.observations(spark, data_dir), digest)
+    table_traits(table.current_cells()).coalesce(1).write.parquet(f"{build}/traits")
     files.coalesce(1).write.parquet(f"{build}/files")
     entry = spark.createDataFrame([(digest, f"{build}/cells", f"{build}/files")], BUILD_SCHEMA)
     entry.coalesce(1).write.mode("append").json(log)
@@ -75,6 +79,43 @@ def cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_table(spark, data_dir).current_cells()
 
 
+def table_traits(c: DataFrame) -> DataFrame:
+    """A row per table and frequency: its first item, and whether any of its cells has certain members."""
+    has = {
+        "has_c2": F.col("C2").isNotNull(),
+        "has_c3": F.col("C3").isNotNull(),
+        "has_both": F.col("C2_NM") == BOTH,
+        "has_male": F.col("C2_NM") == MALE,
+        "has_female": F.col("C2_NM") == FEMALE,
+        "has_five_year_ages": F.col("C2_NM") == FIVE_YEAR_MARKER,
+        "has_ages": F.col("C2_NM").endswith("세"),
+    }
+    found = [F.coalesce(F.max(cond), F.lit(False)).alias(name) for name, cond in has.items()]
+    return c.groupBy("TBL_ID", "PRD_SE").agg(F.min("ITM_ID").alias("first_item"), *found)
+
+
+def cells_of_tables(spark: SparkSession, data_dir: str, *traits: str, frequency: str | None = None) -> DataFrame:
+    """Current cells, with ``first_item``, of the tables that have all the given traits.
+
+    The traits were noted when the cell table was built, so the cells are scanned once and
+    filtered where they are read. ``frequency`` restricts cells and traits to that PRD_SE.
+    """
+    try:
+        shared_root(spark)
+    except RuntimeError:
+        c = current_cells_with_history(tables.observations(spark, data_dir))
+        noted = table_traits(c)
+    else:
+        table = cell_table(spark, data_dir)
+        c, noted = table.current_cells(), spark.read.parquet(f"{table.store.path.rsplit('/', 1)[0]}/traits")
+    if frequency:
+        c, noted = c.where(F.col("PRD_SE") == frequency), noted.where(F.col("PRD_SE") == frequency)
+    each = noted.groupBy("TBL_ID").agg(F.min("first_item").alias("first_item"), *[F.max(t).alias(t) for t in traits])
+    for trait in traits:
+        each = each.where(trait)
+    return c.join(broadcast_if_small(each.select("TBL_ID", "first_item")), "TBL_ID")
+
+
 def yearly(c: DataFrame) -> DataFrame:
     return c.where(F.col("PRD_SE") == "Y")
 

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from tabulon.operators import indicators as ind
 from tabulon.operators import joins, reshape, sets
 from tabulon.operators.reshape import TOTAL_CODES, area_cells, first_by, is_total_or_null, nulls_last_key
-from tabulon.plans.common import AREA_SETS, NATIONAL, REPORT_YEARS, area_values, cells, yearly
-from tabulon.plans.cube import tables_where
+from tabulon.plans.common import (
+    AREA_SETS, BOTH, FEMALE, MALE, NATIONAL, REPORT_YEARS, area_values, cells, cells_of_tables, yearly,
+)
 from tabulon.sources import tables
 
 SERIES = ["TBL_ID", "ITM_ID", "C1", "C2", "C3"]
-MALE, FEMALE, BOTH = "남자", "여자", "계"
 # Five-year age codes of the young-women and elderly slices of the ageing ratio.
 YOUNG_WOMEN_CODES = ("025", "030", "035", "040")
 ELDERLY_CODES = ("070", "075", "080", "085", "090", "095", "100", "105")
-FIVE_YEAR_MARKER = "20 - 24세"
 SURVEY_TOTAL_CODES = ("0", "00", "000", "B00")
 
 
@@ -51,9 +50,7 @@ def period_change(spark: SparkSession, data_dir: str, start: int = 2023, end: in
 
 def sex_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Males per 100 females per area, item and period of tables split by sex."""
-    c = cells(spark, data_dir)
-    c = tables_where(c, F.col("C2_NM") == MALE)
-    c = tables_where(c, F.col("C2_NM") == FEMALE)
+    c = cells_of_tables(spark, data_dir, "has_male", "has_female")
     c = c.where(F.col("C2_NM").isin(MALE, FEMALE))
     g = c.groupBy("TBL_ID", "ITM_ID", "C1", "C3", "PRD_DE").agg(
         first_by("value", nulls_last_key("C2"), F.col("C2_NM") == MALE, False).alias("male"),
@@ -79,7 +76,7 @@ def sum_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_ratio_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of tables with five-year age bands."""
-    return tables_where(cells(spark, data_dir), F.col("C2_NM") == FIVE_YEAR_MARKER)
+    return cells_of_tables(spark, data_dir, "has_five_year_ages")
 
 
 def ageing_ratios(c: DataFrame, item: str = "T1") -> DataFrame:
@@ -212,9 +209,7 @@ def pivot_periods(spark: SparkSession, data_dir: str, years: Sequence[int] = REP
 
 def pivot_multi(spark: SparkSession, data_dir: str, years: Sequence[int] = (2023, 2024)) -> DataFrame:
     """One column per (sex, year) pair: t_, m_ and f_ prefixes for total, male, female."""
-    c = yearly(cells(spark, data_dir))
-    for label in (BOTH, MALE, FEMALE):
-        c = tables_where(c, F.col("C2_NM") == label)
+    c = cells_of_tables(spark, data_dir, "has_both", "has_male", "has_female", frequency="Y")
     combos = [((lab, str(y)), f"{p}_{y}") for lab, p in ((BOTH, "t"), (MALE, "m"), (FEMALE, "f")) for y in years]
     return reshape.pivot_multi(c, ["TBL_ID", "ITM_ID", "C1"], ["C2_NM", "PRD_DE"], combos, order=nulls_last_key("C3"))
 
@@ -235,7 +230,7 @@ def default_pivot(
 
 def sum_pivot(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Per area and year, the sum over member categories (NULL as 0), years as columns."""
-    c = tables_where(yearly(cells(spark, data_dir)), F.col("C2").isNotNull())
+    c = cells_of_tables(spark, data_dir, "has_c2", frequency="Y")
     c = c.where(~F.col("C2").isin(*TOTAL_CODES) & is_total_or_null("C3"))
     return reshape.sum_pivot(c, ["TBL_ID", "ITM_ID", "C1"], years)
 

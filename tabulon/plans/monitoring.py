@@ -80,6 +80,11 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: which level holds areas, sexes and ages, and the items, frequencies and years it has."""
+    return quality.table_profile(tables.observations(spark, data_dir), tables.areas(spark, data_dir))
+
+
 def changed_tables_since(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Cells whose current value changed after a load-time cutoff."""
     return quality.changed_cells_since(tables.observations(spark, data_dir), cutoff)

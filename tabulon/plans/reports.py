@@ -17,10 +17,11 @@ from tabulon.functions import is_five_year_band, round_half_even
 from tabulon.operators import dimensions, joins, periods, sets
 from tabulon.operators import indicators as ind
 from tabulon.operators.reshape import drop_all_null, first_by, nulls_last_key, pivot_years, year_columns
-from tabulon.plans.common import AREA_SETS, NATIONAL, REPORT_YEARS, area_values, cells, yearly
-from tabulon.plans.cube import tables_where
+from tabulon.plans.common import (
+    AREA_SETS, BOTH, FEMALE, MALE, NATIONAL, REPORT_YEARS, area_values, cells, cells_of_tables,
+)
 from tabulon.plans.metrics import (
-    BOTH, FEMALE, MALE, age_ratio_cells, ageing_ratios, area_spine, derive_metrics, pivot_periods,
+    age_ratio_cells, ageing_ratios, area_spine, derive_metrics, pivot_periods,
 )
 from tabulon.sources import tables
 
@@ -37,8 +38,6 @@ def _item_rank(v: DataFrame) -> DataFrame:
     return items.withColumn("item_rank", F.dense_rank().over(Window.partitionBy("TBL_ID").orderBy("ITM_ID")))
 
 
-# -- R1 -------------------------------------------------------------------------------
-
 def metric_summary(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Per item and area: yearly values, share of the national row, annual change, growth."""
     v = area_values(cells(spark, data_dir))
@@ -64,11 +63,9 @@ def metric_summary(spark: SparkSession, data_dir: str, years: Sequence[int] = RE
     )
 
 
-# -- R2 -------------------------------------------------------------------------------
-
 def metric_block_summary(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Per category row of each table: yearly values and growth of every item."""
-    c = tables_where(cells(spark, data_dir), F.col("C2").isNotNull())
+    c = cells_of_tables(spark, data_dir, "has_c2")
     spine = c.where(F.col("C2").isNotNull()).select("TBL_ID", "C2").distinct().withColumn(
         "row_order", F.row_number().over(Window.partitionBy("TBL_ID").orderBy("C2")).cast("int")
     )
@@ -92,53 +89,65 @@ def metric_block_summary(spark: SparkSession, data_dir: str, years: Sequence[int
     )
 
 
-# -- R3 -------------------------------------------------------------------------------
+SEX_SPLIT = ("has_both", "has_male", "has_female")
 
-def sex_split_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of tables whose C2 names include the total and both sexes."""
-    c = cells(spark, data_dir)
-    for label in (BOTH, MALE, FEMALE):
-        c = tables_where(c, F.col("C2_NM") == label)
-    return c
+
+def region_names(c: DataFrame) -> list[tuple[str, str]]:
+    """Code and last-loaded name of the nation and each province; their codes have two characters."""
+    named = c.where((F.length("C1") == 2) & F.col("C1_NM").isNotNull())
+    last = F.max_by("C1_NM", F.struct("loaded_at", "request_seq", "rec_pos")).alias("name")
+    return [tuple(r) for r in named.groupBy("C1").agg(last).orderBy("C1").collect()]
 
 
 def year_gender_mix(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS, detail_year: int = 2024
+    spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS, detail_year: int = 2024,
+    regions: Sequence[tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """Per item and area: yearly totals, then male and female values of one year.
+    """One wide row per item: for each region, yearly totals, then male and female values of one year.
 
-    Rows are ordered per item with the national row first; the first row of a
-    cell (by C2, then C3) wins, NULL included.
+    Columns are named by region code and period, such as ``r11_t2024`` or ``r11_m2024``. Their
+    two header lines, region name and period, are column metadata and stay with written
+    Parquet files. Regions are (code, name) pairs, by default the nation and all provinces.
+    Among cells of one place the first by C2 counts, NULL included. Items without a value in
+    any region have no row.
     """
-    c = yearly(sex_split_cells(spark, data_dir)).where(F.col("C3").isNull())
-    order = nulls_last_key("C2")
-    is_both, is_m, is_f = (F.col("C2_NM") == BOTH), (F.col("C2_NM") == MALE), (F.col("C2_NM") == FEMALE)
-    aggs = [first_by("value", order, is_both & (F.col("PRD_DE") == str(y)), False).alias(f"t{y}") for y in years]
-    aggs += [
-        first_by("value", order, is_m & (F.col("PRD_DE") == str(detail_year)), False).alias(f"m{detail_year}"),
-        first_by("value", order, is_f & (F.col("PRD_DE") == str(detail_year)), False).alias(f"f{detail_year}"),
+    c = cells_of_tables(spark, data_dir, *SEX_SPLIT, frequency="Y").where(F.col("C3").isNull())
+    regions = list(regions) if regions is not None else region_names(c)
+    wanted = [(f"t{y}", BOTH, y, str(y)) for y in years]
+    wanted += [(f"{p}{detail_year}", sex, detail_year, f"{detail_year} {sex}") for p, sex in (("m", MALE), ("f", FEMALE))]
+    at = lambda sex, year: (F.col("C2_NM") == sex) & (F.col("PRD_DE") == str(year))
+    values = [first_by("value", nulls_last_key("C2"), at(sex, year), False).alias(name) for name, sex, year, _ in wanted]
+    areas = c.where(F.col("C1").isin([code for code, _ in regions])).groupBy("TBL_ID", "ITM_ID", "C1").agg(
+        F.max("ITM_NM").alias("ITM_NM"), *values
+    )
+    names = [name for name, *_ in wanted]
+    by_region = F.map_from_entries(F.collect_list(F.struct("C1", F.struct(*names)))).alias("regions")
+    items = drop_all_null(areas, names).groupBy("TBL_ID", "ITM_ID").agg(F.max("ITM_NM").alias("ITM_NM"), by_region)
+    columns = [
+        F.try_element_at("regions", F.lit(code))[name].alias(f"r{code}_{name}", metadata={"header": [region, period]})
+        for code, region in regions
+        for name, _, _, period in wanted
     ]
-    wide = drop_all_null(c.groupBy("TBL_ID", "ITM_ID", "C1").agg(*aggs), [f"t{y}" for y in years])
-    w = Window.partitionBy("TBL_ID", "ITM_ID").orderBy(F.col("C1") != NATIONAL, "C1")
-    return wide.withColumn("row_order", F.row_number().over(w).cast("int"))
-
+    return items.select("TBL_ID", "ITM_ID", "ITM_NM", *columns)
 
-# -- R4, R5 ---------------------------------------------------------------------------
 
 def _profile_cells(spark, data_dir) -> DataFrame:
-    return sex_split_cells(spark, data_dir).where((F.col("C1") == NATIONAL) & F.col("C3").isNull())
+    return cells_of_tables(spark, data_dir, *SEX_SPLIT).where((F.col("C1") == NATIONAL) & F.col("C3").isNull())
 
 
 def latest_profile_summary(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """For one year, per item: total, share of the first item, male, female, sex ratio."""
+    """For one year, per item: total, share of the table's first item, male, female, sex ratio.
+
+    If the first item has no value in that year, there is no share.
+    """
     c = _profile_cells(spark, data_dir).where(F.col("PRD_DE") == str(year))
     order = nulls_last_key("C2")
-    g = c.groupBy("TBL_ID", "ITM_ID").agg(
+    g = c.groupBy("TBL_ID", "first_item", "ITM_ID").agg(
         first_by("value", order, F.col("C2_NM") == BOTH, False).alias("total"),
         first_by("value", order, F.col("C2_NM") == MALE, False).alias("male"),
         first_by("value", order, F.col("C2_NM") == FEMALE, False).alias("female"),
     )
-    base = F.min(F.struct("ITM_ID", "total")).over(Window.partitionBy("TBL_ID"))["total"]
+    base = F.max(F.when(F.col("ITM_ID") == F.col("first_item"), F.col("total"))).over(Window.partitionBy("TBL_ID"))
     return g.select(
         "TBL_ID", "ITM_ID", "total", ind.share_pct("total", base).alias("share"), "male", "female",
         ind.ratio_per_100("male", "female").alias("ratio"),
@@ -165,8 +174,6 @@ def timeseries_profile_summary(
     )
 
 
-# -- R6, R7 ---------------------------------------------------------------------------
-
 def latest_rank(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """For one year: per area, the table's first two items and a rank on the first."""
     v = area_values(cells(spark, data_dir))
@@ -201,8 +208,6 @@ def top_growth_areas(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     )
 
 
-# -- R8 -------------------------------------------------------------------------------
-
 def ratio_timeseries(
     spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS, set_ids: Sequence[str] = AREA_SETS
 ) -> DataFrame:
@@ -234,8 +239,6 @@ def ratio_timeseries(
     return areas.unionByName(subs)
 
 
-# -- R9, R10 --------------------------------------------------------------------------
-
 def _paired_grid(spark, data_dir, periods_: Sequence[str], items=("T1", "T2")) -> DataFrame:
     """Area values of two items laid onto the national and province spine."""
     v = area_values(cells(spark, data_dir)).where(F.col("ITM_ID").isin(*items))
@@ -286,8 +289,6 @@ def paired_metric_latest_compare(
     )
 
 
-# -- R11 ------------------------------------------------------------------------------
-
 def rank_and_metric_block_summary(
     spark: SparkSession, data_dir: str, start: int = 2020, end: int = 2024, list_sets: Sequence[str] = ("cities", "metro")
 ) -> DataFrame:
@@ -319,8 +320,6 @@ def rank_and_metric_block_summary(
     )
 
 
-# -- R12 ------------------------------------------------------------------------------
-
 def share_summary_from_cells(
     c: DataFrame, member_sets: DataFrame, years: Sequence[int] = REPORT_YEARS, set_ids: Sequence[str] = AREA_SETS
 ) -> DataFrame:
@@ -347,8 +346,6 @@ def single_metric_share_summary(spark: SparkSession, data_dir: str, years: Seque
     return share_summary_from_cells(cells(spark, data_dir), tables.member_sets(spark, data_dir), years)
 
 
-# -- R13 ------------------------------------------------------------------------------
-
 def age_distribution_summary(
     spark: SparkSession, data_dir: str, start: int = 2020, end: int = 2024, item: str = "T1"
 ) -> DataFrame:
@@ -382,8 +379,6 @@ def age_distribution_summary(
     return z.drop("bucket_key").orderBy("TBL_ID", "pos")
 
 
-# -- R14, R15, R17 --------------------------------------------------------------------
-
 def _resolved_q4(c: DataFrame, years: Sequence[int]) -> DataFrame:
     """Per quarterly table, requested Q4 of each year resolved to an available quarter."""
     masks = periods.available_quarter_masks(c, ["TBL_ID"])
@@ -398,7 +393,7 @@ def _at_resolved(c: DataFrame, resolved: DataFrame) -> DataFrame:
     # cells, so a shared TBL_ID would be ambiguous in the join.
     r = resolved.select(F.col("TBL_ID").alias("_rt"), F.col("req_year").alias("_ry"), F.col("res_quarter").alias("_rq"))
     cond = (F.col("TBL_ID") == F.col("_rt")) & (F.col("year") == F.col("_ry")) & (F.col("quarter") == F.col("_rq"))
-    return q.join(r, cond, "left").drop("_rt")
+    return q.join(joins.broadcast_if_small(r), cond, "left").drop("_rt")
 
 
 def category_timeseries_summary(
@@ -478,16 +473,11 @@ def category_compare_summary(
     )
 
 
-# -- R16 ------------------------------------------------------------------------------
-
 def age_gender_share_compare(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (2020, 2024), total_age: str = "000"
 ) -> DataFrame:
     """Per age band: population, sex ratio and share of all ages for two years, growth."""
-    c = sex_split_cells(spark, data_dir)
-    c = tables_where(c, F.col("C3").isNotNull()).where(F.col("C1") == NATIONAL)
-    first_item = c.groupBy("TBL_ID").agg(F.min("ITM_ID").alias("ITM_ID"))
-    c = c.join(first_item, ["TBL_ID", "ITM_ID"], "left_semi").where(F.col("C3").isNotNull())
+    c = cells_of_tables(spark, data_dir, *SEX_SPLIT, "has_c3").where(F.col("C1") == NATIONAL)
     order = nulls_last_key("C2")
     aggs = []
     for y in years:
@@ -497,8 +487,9 @@ def age_gender_share_compare(
             first_by("value", order, at & (F.col("C2_NM") == MALE), False).alias(f"_m{y}"),
             first_by("value", order, at & (F.col("C2_NM") == FEMALE), False).alias(f"_f{y}"),
         ]
-    g = c.groupBy("TBL_ID", "C3").agg(*aggs)
     w = Window.partitionBy("TBL_ID")
+    g = c.groupBy("TBL_ID", "ITM_ID", "C3").agg(*aggs).withColumn("lead_item", F.min("ITM_ID").over(w))
+    g = g.where((F.col("ITM_ID") == F.col("lead_item")) & F.col("C3").isNotNull())
     cols = ["TBL_ID", "C3"]
     for y in years:
         base = F.max(F.when(F.col("C3") == total_age, F.col(f"pop_{y}"))).over(w)
@@ -508,8 +499,6 @@ def age_gender_share_compare(
     return g.select(*cols)
 
 
-# -- R18 ------------------------------------------------------------------------------
-
 def fertility_latest_compare_summary(
     spark: SparkSession, data_dir: str, start: int = 2023, end: int = 2024, count_item: str = "T1", rate_item: str = "T2"
 ) -> DataFrame:
@@ -531,7 +520,7 @@ def fertility_latest_compare_summary(
     )
 
 
-# -- R19 and composed reports ----------------------------------------------------------
+# -- composed reports ------------------------------------------------------------
 
 # Metrics of the household report, in output order.
 HOUSEHOLD_METRICS = ("pop", "hh", "per_hh")
