@@ -16,15 +16,20 @@ from tabulon.session import new_work_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; ``lang`` becomes the predicted one."""
-    found = language.predict(docs, language.train(docs), keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    found = language.predict(rows, language.train(docs), keep=("row",))
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(
+        *[F.col("lang_pred" if c == "lang" else f"row.`{c}`").alias(c) for c in docs.columns]
+    )
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the long lines that many documents repeat."""
-    carried = tuple(c for c in docs.columns if c != "text")
-    found = lines.drop_repeated_lines(docs, keep=carried)
-    return found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = lines.drop_repeated_lines(docs.select("doc_id", "text", F.struct(*rest).alias("row")), keep=("doc_id", "row"))
+    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    place = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": length}
+    return found.select(*[place.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

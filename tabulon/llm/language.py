@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tabulon.llm.common import ngram_counts, unit_features
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 SIZES = (1, 2, 3)
 BUCKETS = 4096
 UNDETERMINED = "und"
@@ -101,8 +101,11 @@ def predict(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc
     exp(-loss) over all languages; ``ambiguous`` says that the runner-up's loss is
     within ``margin`` for each bit. A null text, one without a letter, and every text
     if the model knows no language give ``und``, score 0 and not ambiguous. Rows with a
-    null or repeated doc_id are predicted like any other, each by its own text.
+    null or repeated doc_id are predicted like any other, each by its own text. A kept column
+    with the name of a result gives way to it.
     """
+    found = ("lang_pred", "score", "ambiguous")
+    keep = tuple(c for c in keep if c not in found)
     kept = docs.select(*keep)
 
     def decide(batches):
@@ -121,7 +124,7 @@ def predict(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc
                     names[i] = model.languages[best]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores), pa.array(close)],
-                [*keep, "lang_pred", "score", "ambiguous"],
+                [*keep, *found],
             )
 
     schema = StructType([*kept.schema, *StructType.fromDDL("lang_pred string, score double, ambiguous boolean")])

@@ -110,7 +110,7 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line, which stays. Rows that share a doc_id count
     as one document. A row with a null doc_id neither counts nor loses lines. Keys are
-    compared by 64-bit hashes.
+    compared by 64-bit hashes. A kept column with the name of a result gives way to it.
 
     The distinct line hashes are counted and dealt out over shards of bounded size. Each
     shard's minimal perfect hash indexes its arrays of fingerprints, document counts and
@@ -143,7 +143,8 @@ def drop_repeated_lines(
         for batch in batches:
             texts, totals, losses = [], [], []
             for text, gone in zip(batch.column("text").to_pylist(), batch.column("dropped").to_pylist()):
-                kept = rows = (text or "").split("\n")
+                text = text or ""
+                kept = rows = text.split("\n")
                 if gone:
                     gone = set(gone)
                     kept = [r for r, k in zip(rows, line_keys(text, min_chars)) if k not in gone]
@@ -151,10 +152,11 @@ def drop_repeated_lines(
                 totals.append(len(rows))
                 losses.append(len(rows) - len(kept))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(losses, pa.int64())],
-                [*keep, "text", "n_lines", "n_dropped"],
+                [batch.column("kept"), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(losses, pa.int64())],
+                ["kept", *found],
             )
 
-    schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL("text string, n_lines long, n_dropped long")])
-    columns = dict.fromkeys(["doc_id", *keep, "text"])
-    return docs.select(*columns).join(dropped, "doc_id", "left").mapInArrow(rebuild, schema)
+    found = ("text", "n_lines", "n_dropped")
+    kept = docs.select("doc_id", "text", F.struct(*[c for c in keep if c not in found]).alias("kept"))
+    schema = StructType([kept.schema["kept"], *StructType.fromDDL("text string, n_lines long, n_dropped long")])
+    return kept.join(dropped, "doc_id", "left").mapInArrow(rebuild, schema).select("kept.*", *found)

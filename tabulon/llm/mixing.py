@@ -10,6 +10,8 @@ from tabulon.operators.joins import broadcast_if_small
 
 BLOCKS = 4096
 STEPS = 30
+# Text read up to four times teaches a language model nearly as much as new text.
+MAX_REPEATS = 4.0
 
 
 def token_count(text: Column) -> Column:
@@ -18,7 +20,7 @@ def token_count(text: Column) -> Column:
 
 
 def temperature_weights(
-    sources: DataFrame, max_repeats: float = 1.25, target_entropy: float | None = None
+    sources: DataFrame, max_repeats: float = MAX_REPEATS, target_entropy: float | None = None
 ) -> DataFrame:
     """``sources(source, tokens)`` with weight and repeats.
 
@@ -56,11 +58,11 @@ def _cut_block(blocks: DataFrame) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame, max_repeats: float = 1.25, target_entropy: float | None = None) -> DataFrame:
+def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, target_entropy: float | None = None) -> DataFrame:
     """``docs`` with rows repeated so that sources reach their temperature weights.
 
     Adds the columns mix_tokens, mix_weight (the source's), mix_copy (from 0) and
-    mix_position. Every row appears at least once. A null source is a source of its own,
+    mix_position; columns of ``docs`` with these names give way to them. Every row appears at least once. A null source is a source of its own,
     a null or empty text counts one token, and rows that repeat a doc_id are repeated
     alike.
 

@@ -7,12 +7,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm.common import checkpointed
 from tabulon.llm.components import connected_components
 from tabulon.llm.shingles import mixed, shingle_set
+from tabulon.operators.joins import broadcast_if_small
 
 BANDS, ROWS = 21, 3
 BINS = BANDS * ROWS
@@ -20,6 +21,8 @@ BIN_STARTS = np.array([i * (1 << 64) // BINS for i in range(BINS)], dtype=np.uin
 GROUP_MEMBERS = 200
 GROUP_SHINGLES = 1 << 20
 COLUMNS = 4096
+# So many documents to compare are listed in at most 60 MB, which every executor can hold.
+MOST_LISTED = 1_000_000
 
 
 @lru_cache(1)
@@ -88,13 +91,18 @@ def _texts_of_classes(batches):
         yield batch.select(["node", "text"]).filter(pa.array(same, pa.bool_()))
 
 
+def _weight() -> Column:
+    """The share of a task's bounded group that a member of this size takes up."""
+    return F.greatest(F.lit(1 / GROUP_MEMBERS), F.col("size") / GROUP_SHINGLES)
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs(a, b)`` whose full shingle sets have at least ``percent`` similarity.
+    """The ``pairs(a, b, size)`` whose full shingle sets have at least ``percent`` similarity.
 
-    Each group holds one b and a bounded number of its partners, so a b with very many
-    partners is spread over tasks.
+    Each group holds one b and some of its partners, bounded in number and in size (that
+    of a), so a b with very many or very long partners is spread over tasks.
     """
-    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("parts"))
+    parts = pairs.groupBy("b").agg(F.ceil(F.sum(_weight())).alias("parts"))
     members = pairs.join(parts, "b").select(F.col("a").alias("node"), "b", F.pmod(F.xxhash64("a"), "parts").alias("part"))
     hubs = parts.select(F.col("b").alias("node"), "b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
 
@@ -136,7 +144,7 @@ def _star_candidates(crowded: DataFrame, hubs: DataFrame, percent: int) -> DataF
         crowded.join(hubs.select("key", F.explode("hubs").alias("hub")), "key")
         .where((F.col("node") != F.col("hub.node")) & (low * 100 >= high * percent))
         .groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b"))
-        .agg(F.count("*").alias("shared"))
+        .agg(F.count("*").alias("shared"), F.first("size").alias("size"))
     )
 
 
@@ -148,14 +156,17 @@ def _blocks(crowded: DataFrame, hubs: DataFrame, groups: DataFrame, percent: int
     bounded size, by levels of size and then by group, and a block is one part or two.
     Neighbouring bands together part the buckets of single bands, so these suffice.
     """
+    # Of three members the hubs leave two if both hubs are the same one.
+    alone = F.col("hubs")[0]["node"] == F.col("hubs")[1]["node"]
     members = (
-        crowded.where((F.col("band") < BANDS) & (F.col("members") > 3))
+        crowded.where((F.col("band") < BANDS) & (F.col("members") > 2))
         .join(hubs, "key")
+        .where((F.col("members") > 3) | alone)
         .where(~F.array_contains("hubs.node", F.col("node")))
         .join(groups, "node", "left")
         .select("key", "node", "size", F.coalesce("component", "node").alias("component"))
     )
-    weight = F.greatest(F.lit(1 / GROUP_MEMBERS), F.col("size") / GROUP_SHINGLES)
+    weight = _weight()
     whole = members.groupBy("key").agg(F.sum(weight).alias("weight"), F.min("component").alias("least"), F.max("component").alias("most"))
     # Sizes of similar sets lie in the same level or in neighbouring ones.
     level = F.when(F.col("weight") > 1, F.floor(F.log("size") / F.lit(np.log(100 / percent) + 1e-9))).otherwise(0)
@@ -252,14 +263,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     crowded, hubs = _crowded(classes)
     candidates = checkpointed(_star_candidates(crowded, hubs, percent))
 
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        wanted = nodes.distinct().join(classes, "node").select("node", "digest", F.col("first_doc").alias("doc_id"))
-        texts = docs.join(wanted, "doc_id").select("node", "digest", "text")
-        return checkpointed(texts.distinct().mapInArrow(_texts_of_classes, "node long, text string"))
-
-    texts = texts_of(candidates.select(F.explode(F.array("a", "b")).alias("node")))
+    # Every text that may be compared is fetched once. A short list of them is sent to the
+    # texts, so that these are not shuffled.
+    wanted = crowded.select("node").distinct().join(classes, "node").select("node", "digest", F.col("first_doc").alias("doc_id"))
+    found = docs.join(broadcast_if_small(checkpointed(wanted), MOST_LISTED), "doc_id").select("node", "digest", "text")
+    texts = checkpointed(found.mapInArrow(_texts_of_classes, "node long, text string"))
+    if texts.count() > texts.select("node").distinct().count():
+        texts = checkpointed(texts.dropDuplicates(["node"]))
 
-    best = candidates.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
+    best = candidates.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best"), F.first("size").alias("size"))
+    best = best.select("a", "best.b", "size")
     links = checkpointed(_confirm(best, texts, percent))
     groups = connected_components(links)
     side = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
@@ -268,11 +281,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .join(side("a"), "a", "left")
         .join(side("b"), "b", "left")
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-        .select("a", "b")
+        .select("a", "b", "size")
     )
     groups = connected_components(groups.union(_confirm(apart, texts, percent)))
     blocks = checkpointed(_blocks(crowded, hubs, groups, percent))
-    links = _links_in_blocks(blocks, texts_of(blocks.select("node")), percent)
+    links = _links_in_blocks(blocks, texts, percent)
     groups = connected_components(groups.union(links))
 
     member = classes.join(groups, "node", "left").select("digest", "first_doc", F.coalesce("component", "node").alias("component"))

@@ -75,6 +75,30 @@ def test_similar_texts_of_a_large_template_family_are_grouped(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_all_members_of_small_buckets_are_compared(spark):
+    """Buckets of three where one member is the hub twice: the other two must still meet."""
+    classes = []
+    for bucket in range(300):
+        for k in range(3):
+            classes.append((3 * bucket + k, 10, [bucket, -1 - 3 * bucket - k]))
+    table = spark.createDataFrame(classes, "node long, size long, keys array<long>")
+    crowded, hubs = near_duplicates._crowded(table)
+    pairs = {frozenset((r.a, r.b)) for r in near_duplicates._star_candidates(crowded, hubs, 75).collect()}
+    none = spark.createDataFrame([], "node long, component long")
+    blocks = {}
+    for r in near_duplicates._blocks(crowded, hubs, none, 75).collect():
+        blocks.setdefault(r.block, set()).add(r.node)
+    pairs |= {frozenset((a, b)) for nodes in blocks.values() for a in nodes for b in nodes if a < b}
+    assert pairs == {frozenset((3 * i + a, 3 * i + b)) for i in range(300) for a, b in ((0, 1), (0, 2), (1, 2))}
+
+
+def test_near_duplicates_ignore_other_columns(spark):
+    text = "one two three four five six"
+    docs = spark.createDataFrame([(1, text, "x", 9), (2, text, None, 8)], "doc_id long, text string, node string, size int")
+    got = near_duplicates.keep_one_of_each_group(docs.withColumns({"digest": F.lit(0), "keys": F.lit(1), "component_id": F.lit("c")}))
+    assert [tuple(r)[:4] for r in got.collect()] == [(1, text, "x", 9)]
+
+
 def test_near_duplicates_with_null_and_repeated_ids(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(None, text), (None, text), (3, text), (3, text), (3, "else"), (5, text)], "doc_id long, text string")
