@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 20
+# Rows of an Arrow batch whose features are held at once.
+SLICE_ROWS = 512
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.common import checkpointed
+from tabulon.llm.common import SLICE_ROWS, checkpointed
 from tabulon.llm.components import connected_components
 from tabulon.llm.shingles import mixed, shingle_set
 from tabulon.operators.joins import broadcast_if_small
@@ -70,18 +70,20 @@ def set_digest(shingles: np.ndarray) -> bytes | None:
 
 
 def _sketches(batches):
-    for batch in batches:
-        sets = [shingle_set(text.as_py()) for text in batch.column("text")]
-        keys = [band_keys(signature(s)).view(np.int64) if len(s) else None for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(map(set_digest, sets), pa.binary()),
-                pa.array(keys, pa.list_(pa.int64())),
-            ],
-            ["doc_id", "n_shingles", "digest", "keys"],
-        )
+    for whole in batches:
+        for at in range(0, whole.num_rows, SLICE_ROWS):
+            batch = whole.slice(at, SLICE_ROWS)
+            sets = [shingle_set(text.as_py()) for text in batch.column("text")]
+            keys = [band_keys(signature(s)).view(np.int64) if len(s) else None for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(map(set_digest, sets), pa.binary()),
+                    pa.array(keys, pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n_shingles", "digest", "keys"],
+            )
 
 
 def _texts_of_classes(batches):
