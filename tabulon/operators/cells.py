@@ -13,7 +13,7 @@ and merging batches in any order gives the same table as one run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions import clean_code, clean_name, parse_value, trim_ws
@@ -131,3 +131,25 @@ def revision_history(obs: DataFrame) -> DataFrame:
         F.col("first.lo.loaded_at").alias("first_loaded"),
         F.col("last.hi.loaded_at").alias("last_loaded"),
     )
+
+
+def cell_versions(obs: DataFrame) -> DataFrame:
+    """Every value a cell has had, with the time span in which it was current.
+
+    Of rows loaded at one time the last in load order counts. A version is a run of rows with
+    the same DT, NULL included; a value that returns later is a new version. The state at a
+    time t is that of the versions with valid_from <= t and valid_to NULL or later than t.
+    Rows are dealt by cell once, and every step after that stays within the cell.
+    """
+    rows = keyed(obs).select(*CELL_KEY, *LOAD_ORDER, "DT").repartition(*CELL_KEY)
+    loads = rows.groupBy(*CELL_KEY, "loaded_at").agg(F.max(F.struct("request_seq", "rec_pos", "DT"))["DT"].alias("DT"))
+    order = Window.partitionBy(*CELL_KEY).orderBy("loaded_at")
+    starts = (F.row_number().over(order) == 1) | ~F.col("DT").eqNullSafe(F.lag("DT").over(order))
+    return loads.withColumn("starts", starts).where("starts").select(
+        *CELL_KEY,
+        F.row_number().over(order).alias("version"),
+        "DT",
+        parse_value("DT").alias("value"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(order).alias("valid_to"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions import canonical_period, clean_code, parse_value, period_sort_key, trim_ws
 from tabulon.operators import cells as cell_ops
-from tabulon.operators import dimensions, quality
+from tabulon.operators import conform, dimensions, quality
 from tabulon.operators.cells import CELL_KEY, SERIES_KEY
 from tabulon.plans.common import cells
 from tabulon.session import new_work_dir
@@ -142,9 +142,42 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cell_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of every cell with the time span in which it was current."""
+    return cell_ops.cell_versions(tables.observations(spark, data_dir))
+
+
+def request_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landed response holds beside what its request asked for."""
+    return quality.request_scope(tables.observations(spark, data_dir), tables.requests(spark, data_dir))
+
+
+def conformed_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Cells of all tables by area, sex, age range and period, written as a table.
+
+    Cells with an unreadable period go to a quarantine beside it.
+    """
+    work_dir = work_dir or new_work_dir(spark, "conformed")
+    conformed, unreadable = conform.conform_cells(cells(spark, data_dir), tables.areas(spark, data_dir))
+    unreadable.write.parquet(f"{work_dir}/quarantine")
+    return written(conformed, f"{work_dir}/cells")
+
+
+def cross_table_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures that several tables publish for the same thing, with their spread."""
+    conformed, _ = conform.conform_cells(cells(spark, data_dir), tables.areas(spark, data_dir))
+    return conform.compare_tables(conformed)
+
+
+def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation over provinces of every two indicators of yearly tables, year by year."""
+    return conform.indicator_correlations(cells(spark, data_dir), tables.areas(spark, data_dir))
+
+
 __all__ = [
     "current_cell_values", "dedupe_landed_records", "first_per_key", "revision_history", "coerce_measure",
     "validate_observations", "table_freshness", "changed_tables_since", "late_arrivals", "area_name_conflicts",
     "distinct_members", "total_consistency_check", "series_gaps", "yoy_change_monthly", "approx_distinct_cells",
-    "approx_value_quantiles", "SERIES_KEY",
+    "approx_value_quantiles", "cell_versions", "request_scope_audit", "conformed_cells", "cross_table_compare",
+    "indicator_correlations", "table_profile", "SERIES_KEY",
 ]
