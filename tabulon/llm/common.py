@@ -12,6 +12,13 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 512
 
 
+def sliced(batches):
+    """Arrow batches in parts of at most SLICE_ROWS rows, so that what is made of them stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it from there.
 

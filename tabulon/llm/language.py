@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 from pyspark.sql.types import StructType
 
-from tabulon.llm.common import ngram_counts, unit_features
+from tabulon.llm.common import ngram_counts, sliced, unit_features
 
 LETTER = regex.compile(r"\p{L}")
 SIZES = (1, 2, 3)
@@ -109,7 +109,7 @@ def predict(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc
     kept = docs.select(*keep)
 
     def decide(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             texts = batch.columns[-1].to_pylist()
             known = [i for i, t in enumerate(texts) if t and model.languages and LETTER.search(t)]
             names, scores, close = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)

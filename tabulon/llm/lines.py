@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabulon.llm.common import checkpointed
+from tabulon.llm.common import checkpointed, sliced
 
 BLANK = " \t\n\v\f\r"
 SHARD_KEYS = 200_000
@@ -140,7 +140,7 @@ def drop_repeated_lines(
     )
 
     def rebuild(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             texts, totals, losses = [], [], []
             for text, gone in zip(batch.column("text").to_pylist(), batch.column("dropped").to_pylist()):
                 text = text or ""

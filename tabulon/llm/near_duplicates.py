@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.common import SLICE_ROWS, checkpointed
+from tabulon.llm.common import checkpointed, sliced
 from tabulon.llm.components import connected_components
 from tabulon.llm.shingles import mixed, shingle_set
 from tabulon.operators.joins import broadcast_if_small
@@ -20,7 +20,7 @@ BINS = BANDS * ROWS
 BIN_STARTS = np.array([i * (1 << 64) // BINS for i in range(BINS)], dtype=np.uint64)
 GROUP_MEMBERS = 200
 GROUP_SHINGLES = 1 << 20
-COLUMNS = 4096
+COLUMNS = 1024
 # So many documents to compare are listed in at most 60 MB, which every executor can hold.
 MOST_LISTED = 1_000_000
 
@@ -70,25 +70,23 @@ def set_digest(shingles: np.ndarray) -> bytes | None:
 
 
 def _sketches(batches):
-    for whole in batches:
-        for at in range(0, whole.num_rows, SLICE_ROWS):
-            batch = whole.slice(at, SLICE_ROWS)
-            sets = [shingle_set(text.as_py()) for text in batch.column("text")]
-            keys = [band_keys(signature(s)).view(np.int64) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(map(set_digest, sets), pa.binary()),
-                    pa.array(keys, pa.list_(pa.int64())),
-                ],
-                ["doc_id", "n_shingles", "digest", "keys"],
-            )
+    for batch in sliced(batches):
+        sets = [shingle_set(text.as_py()) for text in batch.column("text")]
+        keys = [band_keys(signature(s)).view(np.int64) if len(s) else None for s in sets]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id"),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(map(set_digest, sets), pa.binary()),
+                pa.array(keys, pa.list_(pa.int64())),
+            ],
+            ["doc_id", "n_shingles", "digest", "keys"],
+        )
 
 
 def _texts_of_classes(batches):
     """Leaves out the texts that share a class's doc_id but not its set."""
-    for batch in batches:
+    for batch in sliced(batches):
         same = [set_digest(shingle_set(t.as_py())) == d.as_py() for t, d in zip(batch.column("text"), batch.column("digest"))]
         yield batch.select(["node", "text"]).filter(pa.array(same, pa.bool_()))
 

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.common import SLICE_ROWS, ngram_counts, unit_features
+from tabulon.llm.common import ngram_counts, sliced, unit_features
 from tabulon.llm.tokens import WordIds
 
 DIMENSIONS = 4
@@ -67,17 +67,15 @@ def _curve_keys(batches):
     The place is the Hilbert key of the whole text's hashed trigrams, projected, and below
     it some bits of a hash of the id, which spread a large group of copies.
     """
-    for whole in batches:
-        for at in range(0, whole.num_rows, SLICE_ROWS):
-            batch = whole.slice(at, SLICE_ROWS)
-            vectors = np.zeros((batch.num_rows, BUCKETS), dtype=np.float32)
-            for i, text in enumerate(batch.column("text")):
-                vectors[i] = unit_features(ngram_counts((text.as_py() or "").lower().encode("utf-8", "replace"), (3,), BUCKETS))
-            # The few shared trigrams of a language dominate; tanh keeps the projections within the cube.
-            near = np.tanh(vectors @ projection())
-            cells = ((near + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
-            places = hilbert_keys(cells) << TIE_BITS | batch.column("tie").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(places), *batch.columns[:-1]], ["place", "doc_id", "text"])
+    for batch in sliced(batches):
+        vectors = np.zeros((batch.num_rows, BUCKETS), dtype=np.float32)
+        for i, text in enumerate(batch.column("text")):
+            vectors[i] = unit_features(ngram_counts((text.as_py() or "").lower().encode("utf-8", "replace"), (3,), BUCKETS))
+        # The few shared trigrams of a language dominate; tanh keeps the projections within the cube.
+        near = np.tanh(vectors @ projection())
+        cells = ((near + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
+        places = hilbert_keys(cells) << TIE_BITS | batch.column("tie").to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(places), *batch.columns[:-1]], ["place", "doc_id", "text"])
 
 
 def _stretch_ends(docs: DataFrame, schema: str, stretches: int) -> np.ndarray:

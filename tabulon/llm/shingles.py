@@ -23,7 +23,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint64) + np.uint64(1))
 
 
-@lru_cache(1)
+@lru_cache(None)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     inverse = pow(BASE, -1, 1 << 64)
@@ -52,7 +52,7 @@ def word_hashes(text: str) -> np.ndarray:
         blank = np.concatenate([[True], BLANKS[part], [True]])
         edges = np.flatnonzero(blank[1:] != blank[:-1])
         starts, ends = edges[::2], edges[1::2]
-        powers, inverses = _powers(max(2 * SLICE_BYTES, 1 << (len(part) + 1).bit_length()))
+        powers, inverses = _powers(1 << max(14, (len(part) + 1).bit_length()))
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(BYTE_VALUES[part] * powers[: len(part)], out=sums[1:])
         found.append(mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64)))
