@@ -53,7 +53,8 @@ def write_report_bundle(
             pos += 1
             path = f"{folder}/{pos:03d}_{safe_name(name)}"
             parts = [c for c in partition_by if c in df.columns]
-            w = df.write.mode("overwrite")
+            # Rows are dealt by partition in tasks of about equal size, so files follow the data.
+            w = (df.hint("rebalance", *parts) if parts else df).write.mode("overwrite")
             if parts:
                 w = w.partitionBy(*parts)
             w.parquet(path)
