@@ -13,6 +13,7 @@ error texts are cut before they could echo one back.
 
 from __future__ import annotations
 
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -22,6 +23,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Transport = Callable[[str, dict], tuple]
 
@@ -43,20 +45,29 @@ class HttpTransport:
             return e.code, e.read().decode("utf-8", errors="replace")
 
 
+def _answered(status: int | None, body: str | None) -> bool:
+    """Whether a response answers its request: status 200 and a body of valid JSON."""
+    try:
+        json.loads(body or "")
+    except ValueError:
+        return False
+    return status == 200
+
+
 def _attempts(rows: pd.DataFrame, transport: Transport, max_attempts: int, wait_seconds: float) -> pd.DataFrame:
     out = []
-    for seq, url, params in zip(rows["request_seq"], rows["url"], rows["params"]):
+    for seq, url, params, first in zip(rows["request_seq"], rows["url"], rows["params"], rows["next_attempt"]):
         params = dict(params) if params is not None else {}
-        for attempt in range(1, max_attempts + 1):
+        for attempt in range(first, first + max_attempts):
             status, body, error = None, None, None
             try:
                 status, body = transport(url, params)
             except Exception as e:  # a network failure is landed, not raised
                 error = type(e).__name__
             out.append((int(seq), attempt, datetime.now(timezone.utc), status, body, error))
-            if status == 200:
+            if _answered(status, body):
                 break
-            if attempt < max_attempts and wait_seconds > 0:
+            if attempt < first + max_attempts - 1 and wait_seconds > 0:
                 time.sleep(wait_seconds)
     return pd.DataFrame(out, columns=["request_seq", "attempt", "fetched_at", "status", "body", "error"])
 
@@ -68,15 +79,21 @@ def fetch_payloads(
     wait_seconds: float = 2.0,
     concurrency: int = 8,
 ) -> DataFrame:
-    """One row per attempt: (request_seq, attempt, fetched_at, status, body, error)."""
+    """One row per attempt: (request_seq, attempt, fetched_at, status, body, error).
+
+    A request is sent until it is answered with valid JSON, at most ``max_attempts`` times.
+    Attempts are numbered from the column ``next_attempt`` if there is one, else from 1.
+    """
     t = transport or HttpTransport()
+    if "next_attempt" not in requests.columns:
+        requests = requests.withColumn("next_attempt", F.lit(1))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield _attempts(b, t, max_attempts, wait_seconds)
 
     return (
-        requests.select("request_seq", "url", "params")
+        requests.select("request_seq", "url", "params", "next_attempt")
         .repartition(concurrency, "request_seq")
         .mapInPandas(run, ATTEMPT_SCHEMA)
     )
