@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,18 +24,24 @@ class PerfectHash:
 
     Each level has a bit array somewhat larger than the keys left over. A key that alone
     hits a bit stays there; those that meet go to the next level. A key's index is the
-    number of bits set before its own, over all levels.
+    number of bits set before its own, over all levels. The bits alone make up the hash.
     """
 
-    def __init__(self, keys: np.ndarray, room: float = 1.5):
+    def __init__(self, bits: list[np.ndarray]):
         self.levels, before = [], 0
-        while len(keys):
-            size = int(len(keys) * room) + 1
-            slots = self._slots(keys, len(self.levels), size)
-            alone = np.bincount(slots, minlength=size) == 1
+        for alone in bits:
             self.levels.append((alone, before + np.cumsum(alone) - alone))
             before += int(alone.sum())
-            keys = keys[~alone[slots]]
+
+    @classmethod
+    def over(cls, keys: np.ndarray, room: float = 1.5) -> PerfectHash:
+        bits = []
+        while len(keys):
+            size = int(len(keys) * room) + 1
+            slots = cls._slots(keys, len(bits), size)
+            bits.append(np.bincount(slots, minlength=size) == 1)
+            keys = keys[~bits[-1][slots]]
+        return cls(bits)
 
     @staticmethod
     def _slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -80,19 +88,43 @@ def _line_table(docs: DataFrame, min_chars: int) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(lines, f"line long, doc_id {kind}")
 
 
+def _fingerprints(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+
+
+def _index(shard: pd.DataFrame) -> pd.DataFrame:
+    """The arrays of one shard as one row, without its keys.
+
+    These are the bits of the perfect hash and, by index, each line's fingerprint, number of
+    documents and last document, in the smallest types that hold them.
+    """
+    keys = shard["line"].to_numpy(dtype=np.int64).view(np.uint64)
+    hashed = PerfectHash.over(keys)
+    order = np.argsort(hashed.index(keys))
+    counts = shard["documents"].to_numpy()[order]
+    arrays = {f"bits{i}": np.packbits(alone) for i, (alone, _) in enumerate(hashed.levels)}
+    file = io.BytesIO()
+    np.savez(
+        file,
+        sizes=np.array([len(alone) for alone, _ in hashed.levels]),
+        prints=_fingerprints(keys)[order],
+        counts=counts.astype(np.min_scalar_type(counts.max())),
+        last=shard["last_doc"].to_numpy()[order],
+        **arrays,
+    )
+    return pd.DataFrame({"shard": shard["shard"].iloc[:1], "arrays": [file.getvalue()]})
+
+
 def _probe(min_docs: int):
     """Looks a group of lines up in the arrays of its shard; gives those to drop."""
 
     def look_up(probes: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        keys = shard["line"].to_numpy(dtype=np.int64).view(np.uint64)
-        hashed = PerfectHash(keys)
-        place = hashed.index(keys)
-        prints, counts, last = np.zeros(len(keys), np.uint32), np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
-        prints[place] = (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        counts[place], last[place] = shard["documents"], shard["last_doc"]
+        arrays = np.load(io.BytesIO(shard["arrays"].iloc[0]))
+        hashed = PerfectHash([np.unpackbits(arrays[f"bits{i}"], count=n).astype(bool) for i, n in enumerate(arrays["sizes"])])
+        prints, counts, last = arrays["prints"], arrays["counts"], arrays["last"]
         asked = probes["line"].to_numpy(dtype=np.int64).view(np.uint64)
         at = hashed.index(asked)
-        known = (at >= 0) & (prints[at] == (asked & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+        known = (at >= 0) & (prints[at] == _fingerprints(asked))
         return probes.loc[known & (counts[at] >= min_docs) & (last[at] != probes["doc_id"].to_numpy()), ["doc_id", "line"]]
 
     return look_up
@@ -113,9 +145,10 @@ def drop_repeated_lines(
     compared by 64-bit hashes. A kept column with the name of a result gives way to it.
 
     The distinct line hashes are counted and dealt out over shards of bounded size. Each
-    shard's minimal perfect hash indexes its arrays of fingerprints, document counts and
-    last documents, which the lines of the documents probe. A shard that holds a very
-    frequent line is probed by several groups, each of bounded size.
+    shard's minimal perfect hash is built once. It indexes compact arrays of fingerprints,
+    document counts and last documents, which are stored without the lines and probed by the
+    documents. A shard that holds a very frequent line is probed by several groups, each of
+    bounded size.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     lines = checkpointed(_line_table(docs, min_chars))
@@ -128,9 +161,10 @@ def drop_repeated_lines(
         .join(groups, "shard")
         .select("shard", F.pmod(F.xxhash64("doc_id", "line"), "groups").alias("part"), "doc_id", "line")
     )
-    arrays = counted.select("*", shard).join(groups, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    arrays = checkpointed(counted.select("*", shard).groupBy("shard").applyInPandas(_index, "shard long, arrays binary"))
+    arrays = arrays.join(groups, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
     # Both sides come from the same lines; fresh names keep their columns apart.
-    arrays = arrays.select(*[F.col(c).alias(c) for c in ("shard", "part", "line", "documents", "last_doc")])
+    arrays = arrays.select(*[F.col(c).alias(c) for c in ("shard", "part", "arrays")])
     dropped = (
         probes.groupBy("shard", "part")
         .cogroup(arrays.groupBy("shard", "part"))

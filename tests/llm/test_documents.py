@@ -130,7 +130,7 @@ def test_repeated_lines_stay_in_the_largest_document_only(spark):
 
 def test_perfect_hash_gives_each_key_its_own_index():
     keys = np.unique(np.random.default_rng(0).integers(0, 1 << 63, 5000, dtype=np.uint64))
-    assert sorted(lines.PerfectHash(keys).index(keys)) == list(range(len(keys)))
+    assert sorted(lines.PerfectHash.over(keys).index(keys)) == list(range(len(keys)))
 
 
 def test_language_of_held_out_texts(spark):
@@ -226,3 +226,18 @@ def test_mixture_reaches_its_weights_and_keeps_every_row(spark):
     assert (shares / by_source.mix_weight.first()).between(0.98, 1.02).all()
     assert got[got.source == "big"].mix_copy.max() == 0 and got[got.source != "big"].mix_copy.max() == 1
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_repeated_lines_equal_a_plain_count_over_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SHARD_KEYS", 7)
+    monkeypatch.setattr(lines, "GROUP_PROBES", 20)
+    choice = random.Random(3)
+    pool = [f"line number {i} of a pool of lines" for i in range(40)] + ["", "short", "x" * 50_000]
+    texts = ["\n".join(choice.choices(pool, k=choice.randrange(8))) for _ in range(60)] + [None, pool[0], pool[0]]
+    holders = {}
+    for doc_id, text in enumerate(texts):
+        for line in (text or "").split("\n"):
+            holders.setdefault(line, set()).add(doc_id)
+    gone = {line for line, docs in holders.items() if len(line) >= 20 and len(docs) >= 3}
+    want = {i: "\n".join(x for x in (t or "").split("\n") if x not in gone or i == max(holders[x])) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(documents(spark, texts)).collect()} == want
