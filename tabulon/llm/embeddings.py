@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +47,10 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _compare_block(rows: np.ndarray, vectors: np.ndarray, blocks: np.ndarray, across: bool, table: int, shape: tuple[int, int], cosine: float):
+def _compare_block(rows: np.ndarray, vectors: np.ndarray, copies: np.ndarray, blocks: np.ndarray, across: bool, table: int, shape: tuple[int, int], cosine: float):
     """Links and local component of each row that links with another one of this group.
 
+    A row stands for ``copies`` identical vectors, each of which is a link of its own.
     A pair that meets in several tables counts in the first alone. Where the group holds two
     blocks, only pairs ``across`` them count; others do where a block meets itself.
     """
@@ -56,7 +58,7 @@ def _compare_block(rows: np.ndarray, vectors: np.ndarray, blocks: np.ndarray, ac
     near = vectors @ vectors.T >= cosine
     np.fill_diagonal(near, False)
     some = np.flatnonzero(near.any(axis=1))
-    near, rows, blocks, codes = near[np.ix_(some, some)], rows[some], blocks[some], sign_codes(vectors[some], *shape)[:, :table]
+    near, rows, copies, blocks, codes = near[np.ix_(some, some)], rows[some], copies[some], blocks[some], sign_codes(vectors[some], *shape)[:, :table]
     counts = np.zeros(len(rows), dtype=np.int64)
     for start in range(0, len(rows), 128):
         part = slice(start, start + 128)
@@ -64,7 +66,7 @@ def _compare_block(rows: np.ndarray, vectors: np.ndarray, blocks: np.ndarray, ac
         due = near[part] & ~met
         if across:
             due &= blocks[part, None] != blocks[None]
-        counts[part] = due.sum(axis=1)
+        counts[part] = due @ copies
     labels, before = rows.copy(), None
     while before is None or (labels != before).any():
         before = labels
@@ -94,8 +96,8 @@ def _compare(shape: tuple[int, int], cosine: float, kind: str):
         for (table, _, _, low, high), parts in groups(batches):
             whole = pa.Table.from_batches(parts)
             vectors = np.frombuffer(b"".join(whole.column("vector").to_pylist()), dtype=kind).reshape(len(whole), -1)
-            rows, blocks = whole.column("row").to_numpy(), whole.column("block").to_numpy()
-            found = _compare_block(rows, vectors.astype(np.float64), blocks, low != high, table, shape, cosine)
+            rows, copies, blocks = (whole.column(c).to_numpy() for c in ("row", "copies", "block"))
+            found = _compare_block(rows, vectors.astype(np.float64), copies, blocks, low != high, table, shape, cosine)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["row", "links", "root"])
 
     return compare
@@ -110,7 +112,8 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.
     null or non-finite component, and so does a row with a null vec_id, which is kept.
     Vectors of different lengths never link. Rows that repeat a vec_id are vectors of their own.
 
-    Vectors on the same side of all random planes of a table share a bucket. Buckets are
+    Identical vectors become one class with a count first, so very many copies cost no
+    comparisons. Vectors on the same side of all random planes of a table share a bucket. Buckets are
     compared exactly, in double precision. ``recall`` is the chance that two vectors right
     at the threshold share a bucket in some table; closer ones do so almost surely. A
     large bucket is cut into blocks, and each two blocks are compared by a group of their
@@ -118,17 +121,23 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.
     """
     element = vectors.schema["embedding"].dataType.elementType.simpleString()
     kind = "<f4" if element == "float" else "<f8"
-    rows = checkpointed(vectors.select("vec_id", "embedding").withColumn("row", F.monotonically_increasing_id()))
-    shape = tables, _ = tables_for(rows.count(), cosine, recall)
+    id_kind = vectors.schema["vec_id"].dataType.simpleString()
 
     def encode(batches):
         for batch in batches:
-            lists = batch.column("embedding").to_pylist()
-            good = [i for i, v in enumerate(lists) if _usable(v)]
-            packed = [np.array(lists[i], dtype=kind).tobytes() for i in good]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(good, pa.int64())), pa.array(packed, pa.binary())], ["row", "vector"]
-            )
+            lists, ids = batch.column("embedding").to_pylist(), batch.column("vec_id")
+            packed = [np.array(v, dtype=kind).tobytes() if i.is_valid and _usable(v) else None for i, v in zip(ids, lists)]
+            digests = [None if p is None else xxhash.xxh3_128_digest(p) for p in packed]
+            yield pa.RecordBatch.from_arrays([ids, pa.array(digests, pa.binary()), pa.array(packed, pa.binary())], ["vec_id", "digest", "vector"])
+
+    encoded = checkpointed(vectors.select("vec_id", "embedding").mapInArrow(encode, f"vec_id {id_kind}, digest binary, vector binary"))
+    classes = checkpointed(
+        encoded.where("digest is not null")
+        .groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_vec"), F.first("vector").alias("vector"))
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    shape = tables, _ = tables_for(classes.count(), cosine, recall)
 
     def hashed(batches):
         for batch in batches:
@@ -138,8 +147,7 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.
                 columns = [np.full(tables, row), np.arange(tables), np.full(tables, vector.shape[1]), codes]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "table", "size", "code"])
 
-    usable = checkpointed(rows.where("vec_id is not null").select("row", "embedding").mapInArrow(encode, "row long, vector binary"))
-    codes = checkpointed(usable.mapInArrow(hashed, "row long, table long, size long, code long"))
+    codes = checkpointed(classes.select("row", "vector").mapInArrow(hashed, "row long, table long, size long, code long"))
     bucket = ["table", "size", "code"]
     blocks = codes.groupBy(*bucket).agg(F.count("*").alias("members")).where("members > 1")
     blocks = blocks.select(*bucket, F.ceil(F.col("members") / BLOCK_ROWS).alias("blocks"))
@@ -148,26 +156,26 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.
         .withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("row", *bucket, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .join(usable, "row")
+        .join(classes.select("row", "vector", "copies"), "row")
     )
     group = [*bucket, "low", "high"]
     found = checkpointed(
         dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(_compare(shape, cosine, kind), "row long, links long, root long")
     )
-    groups = connected_components(found.select(F.col("row").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("row").agg(F.sum("links").alias("n_links"))
-    member = groups.join(rows.select("row", "vec_id"), groups["node"] == F.col("row")).select("row", "component", "vec_id")
-    smallest = member.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    named = member.join(smallest, "component").select("row", "component_id")
-    component = F.coalesce("component_id", "vec_id")
-    return (
-        rows.select("row", "vec_id")
+    groups = connected_components(found.select(F.col("row").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "row")
+    links = found.groupBy("row").agg(F.sum("links").alias("others"))
+    member = (
+        classes.drop("vector")
         .join(links, "row", "left")
-        .join(named, "row", "left")
-        .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            component.alias("component_id"),
-            F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
-        )
+        .join(groups, "row", "left")
+        .select("digest", "first_vec", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "row").alias("component"))
+    )
+    smallest = member.groupBy("component").agg(F.min("first_vec").alias("component_id"))
+    named = member.join(smallest, "component").select("digest", "n_links", "component_id")
+    component = F.coalesce("component_id", "vec_id")
+    return encoded.select("vec_id", "digest").join(named, "digest", "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component.alias("component_id"),
+        F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
     )

@@ -83,3 +83,12 @@ def test_embedding_links_equal_comparing_all_pairs(spark, monkeypatch):
     assert known.component_id.tolist() == component.tolist()
     rest = got[~(got.vec_id < 900)]
     assert len(rest) == 6 and not rest.n_links.any() and rest.kept.all()
+
+
+def test_identical_vectors_link_without_being_compared(spark):
+    # Copies in two scales, one vector without a partner, and the same id twice.
+    rows = [(i, [1.0, 2.0] if i % 2 else [3.0, 6.0]) for i in range(3000)] + [(5000, [-1.0, 0.0]), (7, [1.0, 2.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {tuple(r)[1:] for r in embeddings.embedding_groups(table).where("vec_id > 0").collect()}
+    assert got == {(3000, 0, False), (0, 5000, True)}
+    assert embeddings.embedding_groups(table.limit(0)).count() == 0
