@@ -20,3 +20,8 @@ def obs_row(seq, pos, tbl, prd, c1, dt, *, se="Y", c1_nm=None, c2=None, c2_nm=No
 
 def observations(spark, rows):
     return spark.createDataFrame(rows, OBS_SCHEMA)
+
+
+def before_shuffle(df) -> str:
+    """The steps of the physical plan that work on rows as they are read, before any shuffle."""
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]

@@ -10,7 +10,7 @@ from tabulon.operators import cells as cell_ops
 from tabulon.operators.cell_table import CellTable, current_cells_with_history
 from tabulon.plans.common import cell_table, cells
 from tests.conftest import data_dir
-from tests.helpers import obs_row, observations
+from tests.helpers import before_shuffle, obs_row, observations
 
 
 def rows(df):
@@ -89,3 +89,8 @@ def test_stored_table_takes_in_new_files_only(spark, scratch):
     # Files that were replaced: nothing of the old ones may stay.
     many(spark, 1).write.mode("overwrite").parquet(path)
     assert rows(cells(spark, scratch)) == rows(current_cells_with_history(spark.read.parquet(path)))
+
+
+def test_rows_of_a_file_split_are_not_sorted_before_the_shuffle(spark):
+    obs = observations(spark, [obs_row(1, 0, "T", "2024", "11", "1")])
+    assert "Aggregate" not in before_shuffle(current_cells_with_history(obs))
