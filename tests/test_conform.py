@@ -83,3 +83,10 @@ def test_records_outside_their_request(spark):
     rows += [rows[0], obs_row(2, 0, "V", "2019", "11", "1"), obs_row(2, 1, "V", "2022", "11", "1"), obs_row(3, 0, "V", "2022", "11", "1")]
     got = quality.request_scope(observations(spark, rows), spark.createDataFrame(asked, schema)).orderBy("request_seq").collect()
     assert [tuple(r) for r in got] == [(1, 6, 1, 4, 1, 0, 2, 1, 1), (2, 2, 0, 2, 1, 1, 0, 0, 0)]
+
+
+def test_cells_are_moved_before_they_are_merged(spark):
+    current = cells.current_cells(observations(spark, [obs_row(1, 0, "T", "2024", "11", "1")])).localCheckpoint()
+    areas = spark.createDataFrame([("11", "A", None, 1)], "code string, name string, parent_code string, level int")
+    conformed, _ = conform.conform_cells(current, areas)
+    assert "RepartitionByExpression" in conformed._jdf.queryExecution().optimizedPlan().toString()
