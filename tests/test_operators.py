@@ -8,7 +8,7 @@ from tabulon.operators.cell_table import CellTable
 from tabulon.operators import cells as cell_ops
 from tabulon.operators import dimensions, indicators, joins, periods, quality, sets
 from tabulon.operators.reshape import first_by, pivot_years
-from tests.helpers import observations, obs_row
+from tests.helpers import before_shuffle, observations, obs_row
 
 
 def as_dict(df, key, value):
@@ -236,3 +236,8 @@ def test_series_gaps_and_yoy(spark):
     assert len([g for g in gaps if g[0] == "M"]) == 10
     yoy = {r["PRD_DE"]: (r["prev"], r["yoy"]) for r in quality.year_over_year(c).collect()}
     assert yoy == {"202301": (None, None), "202401": (50.0, 20.0), "202312": (None, None)}
+
+
+def test_dedupe_records_moves_rows_before_aggregating(spark):
+    obs = observations(spark, [obs_row(1, 0, "T", "2024", "11", "1")])
+    assert "Aggregate" not in before_shuffle(cell_ops.dedupe_records(obs))
