@@ -241,3 +241,11 @@ def test_series_gaps_and_yoy(spark):
 def test_dedupe_records_moves_rows_before_aggregating(spark):
     obs = observations(spark, [obs_row(1, 0, "T", "2024", "11", "1")])
     assert "Aggregate" not in before_shuffle(cell_ops.dedupe_records(obs))
+
+
+def test_distinct_members_sorts_only_rows_of_first_loads(spark):
+    rows = [obs_row(s, 0, "T", "2024", "11", "1", c1_nm=n, minutes=m) for s, n, m in ((2, "b", 0), (1, "a", 0), (0, "c", 5))]
+    found = dimensions.distinct_members(observations(spark, rows))
+    assert [(r.code, r.name, r.first_seen) for r in found.collect()] == [("11", "a", 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
