@@ -249,3 +249,8 @@ def test_distinct_members_sorts_only_rows_of_first_loads(spark):
     assert [(r.code, r.name, r.first_seen) for r in found.collect()] == [("11", "a", 1)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
+
+
+def test_changed_cells_since_moves_rows_before_aggregating(spark):
+    obs = observations(spark, [obs_row(1, 0, "T", "2024", "11", "1")])
+    assert "Aggregate" not in before_shuffle(quality.changed_cells_since(obs, "2025-06-01"))
