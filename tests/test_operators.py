@@ -254,3 +254,8 @@ def test_distinct_members_sorts_only_rows_of_first_loads(spark):
 def test_changed_cells_since_moves_rows_before_aggregating(spark):
     obs = observations(spark, [obs_row(1, 0, "T", "2024", "11", "1")])
     assert "Aggregate" not in before_shuffle(quality.changed_cells_since(obs, "2025-06-01"))
+
+
+def test_revision_history_moves_rows_before_aggregating(spark):
+    obs = observations(spark, [obs_row(1, 0, "T", "2024", "11", "1")])
+    assert "Aggregate" not in before_shuffle(cell_ops.revision_history(obs))
