@@ -259,3 +259,8 @@ def test_changed_cells_since_moves_rows_before_aggregating(spark):
 def test_revision_history_moves_rows_before_aggregating(spark):
     obs = observations(spark, [obs_row(1, 0, "T", "2024", "11", "1")])
     assert "Aggregate" not in before_shuffle(cell_ops.revision_history(obs))
+
+
+def test_first_per_key_moves_rows_before_aggregating(spark):
+    obs = observations(spark, [obs_row(1, 0, "T", "2024", "11", "1")])
+    assert "Aggregate" not in before_shuffle(cell_ops.first_per_key(obs))
