@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions import (
     age_band, age_band_order, clean_code, clean_name, normalized_period, parse_value, round_half_even,
+    trim_ws,
 )
 from tabulon.functions.periods import canonical_period, period_sort_key
 
@@ -85,3 +86,11 @@ def test_relative_and_percent_change_round_their_own_forms(spark):
     rows = df.select(ind.relative_change("s", "e").alias("r"), ind.percent_change("s", "e").alias("p")).collect()
     # (2249 - 2000) / 2000 * 100 is just below 12.45; 2249 / 2000 - 1 lands just above it.
     assert [(r["r"], r["p"]) for r in rows] == [(12.4, 12.5), (None, None), (None, None), (-150.0, -150.0)]
+
+
+def test_ends_are_trimmed_of_every_white_space_character(spark):
+    spaces = [chr(c) for c in (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+    raw = [*(f"{s}1{s}1{s}{s}" for s in spaces), *spaces, "", "\u200b1", "가 나", "1\u3000", "\u30001", "'"]
+    regex = r"(?U)^\s+|\s+$"
+    assert one_col(spark, raw, "string", trim_ws) == one_col(spark, raw, "string", lambda c: F.regexp_replace(c, regex, ""))
+    assert "regexp" not in str(trim_ws("x"))
