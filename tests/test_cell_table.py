@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators import cells as cell_ops
 from tabulon.operators.cell_table import CellTable, current_cells_with_history
-from tabulon.plans import metrics, reports
+from tabulon.plans import metrics, reports, upkeep
 from tabulon.plans.common import cell_table, cells
 from tests.conftest import data_dir
 from tests.helpers import before_shuffle, obs_row, observations
@@ -117,6 +117,7 @@ def tasks(monkeypatch):
     metrics.conform_to_spine,
     reports.rank_and_metric_block_summary,
     reports.hierarchy_timeseries_summary,
+    upkeep.refresh_changed_reports,
 ])
 def test_cells_of_a_report_are_merged_in_as_many_tasks_as_rows_need(spark, scratch, tasks, report):
     many(spark).write.parquet(f"{scratch}/observations.parquet")
