@@ -118,6 +118,7 @@ def tasks(monkeypatch):
     reports.rank_and_metric_block_summary,
     reports.hierarchy_timeseries_summary,
     upkeep.refresh_changed_reports,
+    reports.age_distribution_summary,
 ])
 def test_cells_of_a_report_are_merged_in_as_many_tasks_as_rows_need(spark, scratch, tasks, report):
     many(spark).write.parquet(f"{scratch}/observations.parquet")
