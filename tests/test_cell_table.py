@@ -119,6 +119,7 @@ def tasks(monkeypatch):
     reports.hierarchy_timeseries_summary,
     upkeep.refresh_changed_reports,
     reports.age_distribution_summary,
+    reports.quarterly_facility_report,
 ])
 def test_cells_of_a_report_are_merged_in_as_many_tasks_as_rows_need(spark, scratch, tasks, report):
     many(spark).write.parquet(f"{scratch}/observations.parquet")
