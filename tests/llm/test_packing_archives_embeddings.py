@@ -12,6 +12,7 @@ import pytest
 
 from tabulon.llm import archives, embeddings, packing
 from tabulon.llm.queries import tokenizer_path
+from tabulon.llm.tokens import WordIds
 
 
 def test_packed_pieces_give_back_every_document(spark):
@@ -32,6 +33,18 @@ def test_packed_pieces_give_back_every_document(spark):
     assert packing.pack(docs.limit(0), tokenizer_path()).count() == 0
 
 
+def test_few_words_are_held_and_frequent_ones_stay():
+    pytest.importorskip("tokenizers")
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        words = WordIds(file.read())
+    encoded, encode = [], words._encoded
+    words._encoded = lambda piece: encoded.append(piece) or encode(piece)
+    for i in range(250_000):
+        words.ids(f"w{i} x1y2" if i % 1000 == 0 else f"w{i}")
+    assert len(words) + len(words.older) <= 200_000
+    assert encoded.count("x1y2") == 1 and words.ids("x1y2") == np.array(encode("x1y2"), dtype="<u4").tobytes()
+
+
 def test_hilbert_keys_visit_every_cell_by_single_steps():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = packing.hilbert_keys(cells, bits=3)
