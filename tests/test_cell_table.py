@@ -97,3 +97,45 @@ def test_rows_of_a_file_split_are_not_sorted_before_the_shuffle(spark):
     obs = observations(spark, [obs_row(1, 0, "T", "2024", "11", "1")])
     assert "Aggregate" not in before_shuffle(current_cells_with_history(obs))
     assert "SortAggregate" not in before_shuffle(table_traits(current_cells_with_history(obs).localCheckpoint()))
+
+
+def test_changed_cells_are_compared_in_as_many_tasks_as_rows_need(spark, scratch, tasks):
+    table = CellTable(spark, scratch + "/t", buckets=2)
+    table.merge(many(spark), "first")
+    before = table.store.head()
+    table.merge(observations(spark, [obs_row(9, 0, "T1", "2024", "05", "77", minutes=5)]), "second")
+    tasks.clear()
+    changed = table.changed_cells(before, table.store.head())
+    assert "Aggregate" not in before_shuffle(changed) and tasks[0] > spark.sparkContext.defaultParallelism
+    assert [(r.TBL_ID, r.C1, r.before, r.after) for r in changed.collect()] == [("T1", "05", "5", "77")]
+
+
+@pytest.fixture
+def tasks(monkeypatch):
+    """The numbers of tasks into which rows are dealt, with room for two rows in each."""
+    found, deal = [], cell_ops.dealt
+
+    def dealt(*args, **options):
+        rows = deal(*args, **options)
+        found.append(rows.rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr(cell_ops, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(cell_ops, "dealt", dealt)
+    return found
+
+
+@pytest.mark.parametrize("report", [
+    metrics.conform_to_spine,
+    reports.rank_and_metric_block_summary,
+    reports.hierarchy_timeseries_summary,
+    upkeep.refresh_changed_reports,
+    reports.age_distribution_summary,
+    reports.quarterly_facility_report,
+])
+def test_cells_of_a_report_are_merged_in_as_many_tasks_as_rows_need(spark, scratch, tasks, report):
+    many(spark).write.parquet(f"{scratch}/observations.parquet")
+    for name in ("areas", "hierarchy_codes", "member_sets"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    report(spark, scratch).collect()
+    assert tasks[0] == 20
