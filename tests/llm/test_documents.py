@@ -228,6 +228,24 @@ def test_mixture_reaches_its_weights_and_keeps_every_row(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_weights_of_a_mixture_equal_plain_bisection_and_take_few_jobs(spark):
+    tokens = {"a": 9_000_000, "b": 70_000, None: 800, "d": 3}
+    sources = spark.createDataFrame(list(tokens.items()), "source string, tokens long").localCheckpoint()
+    shares = {s: n / sum(tokens.values()) for s, n in tokens.items()}
+    flat, exponent = 0.0, 1.0
+    for _ in range(30):
+        middle = (flat + exponent) / 2
+        gains = [share ** (middle - 1) for share in shares.values()]
+        flat, exponent = (middle, exponent) if max(gains) / min(gains) > 4 else (flat, middle)
+    spark.sparkContext.setJobGroup("weights", "")
+    got = {r.source: r.weight for r in mixing.temperature_weights(sources).collect()}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("weights")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    norm = sum(share**exponent for share in shares.values())
+    assert got == pytest.approx({s: share**exponent / norm for s, share in shares.items()})
+    assert 0 < len(jobs) <= 20
+
+
 def test_repeated_lines_equal_a_plain_count_over_several_shards(spark, monkeypatch):
     monkeypatch.setattr(lines, "SHARD_KEYS", 7)
     monkeypatch.setattr(lines, "GROUP_PROBES", 20)
